@@ -101,12 +101,19 @@ def _micros(c: Column) -> Column:
 def normalize_saved_state(state: DataFrame) -> DataFrame:
     """Shape a saved-state table (layout of ``auth_state``) as engine carries.
 
-    Null ids inside the saved last transaction read as the defaults.
+    Null ids inside the saved last transaction, and a null flag or limit
+    inside a saved account, read as the defaults.
     """
     txn = F.col("last_transaction")
     return state.select(
         F.col("account_id").alias(KEY),
-        F.col("account").cast(_ACCT_TYPE).alias(_C_ACCT),
+        F.when(
+            F.col("account").isNotNull(),
+            F.struct(
+                F.coalesce(F.col("account.active_card"), F.lit(False)).alias("active_card"),
+                F.coalesce(F.col("account.available_limit"), F.lit(0)).alias("available_limit"),
+            ),
+        ).alias(_C_ACCT),
         F.when(
             txn.isNotNull(),
             F.struct(

@@ -68,11 +68,20 @@ def input_context(
     honor_account_id: bool = True,
     hot_rows: int = HOT_ROWS,
     chunk_span: int = CHUNK_SPAN,
+    only_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Every distinct valid message with its key's state before it."""
+    """Every distinct valid message with its key's state before it.
+
+    ``only_keys`` (a frame with ``account_id``) restricts the job to those
+    keys before any history is computed; a key's history depends only on its
+    own events, so the restriction changes no verdict.
+    """
     order = INPUT_ORDER if honor_account_id else PARTITION_ORDER
+    events = input_events(raw, honor_account_id)
+    if only_keys is not None:
+        events = events.join(F.broadcast(only_keys.select("account_id")), "account_id", "left_semi")
     return attach_history(
-        input_events(raw, honor_account_id),
+        events,
         order,
         interval_s=interval_s,
         initial_state=initial_state,
@@ -102,6 +111,7 @@ def judge(
     honor_account_id: bool = True,
     hot_rows: int = HOT_ROWS,
     chunk_span: int = CHUNK_SPAN,
+    only_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Context plus ``violations`` for every distinct valid message."""
     ctx = input_context(
@@ -111,6 +121,7 @@ def judge(
         honor_account_id=honor_account_id,
         hot_rows=hot_rows,
         chunk_span=chunk_span,
+        only_keys=only_keys,
     )
     rule_list = list(rules) if rules is not None else default_rules(interval_s, max_txns)
     active, limit = shown_account()
