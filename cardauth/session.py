@@ -31,9 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             "Set spark.checkpoint.dir to a folder shared by the cluster before running jobs"
         )
     folder = tempfile.mkdtemp(prefix="cardauth-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
     spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
@@ -41,8 +40,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def local_session(app: str = "cardauth", cores: int = 8, partitions: int = 8) -> SparkSession:
-    """A local session tuned for small inputs, with the UI off and UTC time."""
+def local_session(
+    app: str = "cardauth",
+    cores: int = 8,
+    partitions: int = 8,
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
+    """A local session tuned for small inputs, with the UI off and UTC time.
+
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir``, the folder jobs write
+    their checkpoints and outputs under. It is a static setting, so it can only
+    be given here, before the session starts.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -54,6 +63,8 @@ def local_session(app: str = "cardauth", cores: int = 8, partitions: int = 8) ->
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", os.environ.get("CARDAUTH_DRIVER_MEMORY", "8g"))
     )
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
