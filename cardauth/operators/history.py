@@ -374,11 +374,33 @@ def _order_struct(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
+def hot_keys(ev: DataFrame, hot_rows: int) -> DataFrame | None:
+    """Keys with more than ``hot_rows`` events, as a small frame, or None.
+
+    One aggregation over the key column alone (map-side partial counts, so a
+    hot key costs no more than any other). The result holds at most
+    ``rows / hot_rows`` keys, which bounds both the list brought back here and
+    the broadcast built from it. Deciding up front keeps the common case, no
+    hot key, to a single shuffle of the events.
+    """
+    rows = (
+        ev.groupBy(KEY)
+        .count()
+        .where(F.col("count") > hot_rows)
+        .select(KEY)
+        .collect()
+    )
+    if not rows:
+        return None
+    schema = T.StructType([T.StructField(KEY, T.StringType())])
+    return ev.sparkSession.createDataFrame([(r[0],) for r in rows], schema)
+
+
 def _hot_carries(
     ev: DataFrame,
+    hot_set: DataFrame,
     order: Sequence[str],
     chunk: Column,
-    hot_rows: int,
     interval_us: int,
     saved: DataFrame | None,
 ) -> tuple[DataFrame, DataFrame]:
@@ -387,14 +409,7 @@ def _hot_carries(
     Returns ``(ev_with_chunk, carries)`` where carries has one row per
     (key, chunk) of every hot key.
     """
-    # Keys above hot_rows events. At most total_rows / hot_rows keys, which
-    # bounds the broadcast below.
-    hot = (
-        ev.groupBy(KEY)
-        .count()
-        .where(F.col("count") > hot_rows)
-        .select(KEY, F.lit(True).alias("_hot"))
-    )
+    hot = hot_set.select(KEY, F.lit(True).alias("_hot"))
     ev = ev.join(F.broadcast(hot), KEY, "left").withColumn(
         _CHUNK, F.when(F.col("_hot"), chunk.cast("long")).otherwise(F.lit(0).cast("long"))
     )
@@ -475,12 +490,12 @@ def _hot_carries(
     return ev.drop("_hot"), carries
 
 
-def _drop_copies(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Drop redelivered copies: rows of one key and chunk with the same order values.
+def _drop_copies(df: DataFrame, order: Sequence[str], parts: Sequence[str] = (KEY, _CHUNK)) -> DataFrame:
+    """Drop redelivered copies: rows of one partition group with the same order values.
 
-    Needs rows partitioned by (key, chunk); adds no shuffle.
+    Needs rows partitioned by ``parts``; adds no shuffle.
     """
-    w = Window.partitionBy(KEY, _CHUNK).orderBy(*order)
+    w = Window.partitionBy(*parts).orderBy(*order)
     same = None
     for c in order:
         eq = F.lag(F.col(c)).over(w) == F.col(c)
@@ -521,20 +536,29 @@ def attach_history(
     saved = normalize_saved_state(initial_state) if initial_state is not None else None
 
     carries = None
-    if chunk is not None:
-        ev, carries = _hot_carries(ev, order, chunk, hot_rows, interval_us, saved)
+    hot = hot_keys(ev, hot_rows) if chunk is not None else None
+    if hot is not None:
+        ev, carries = _hot_carries(ev, hot, order, chunk, interval_us, saved)
     else:
         ev = ev.withColumn(_CHUNK, F.lit(0).cast("long"))
 
+    # Without hot keys every key is one group: partition by the key alone
+    # (a constant chunk column would be folded away and force a second shuffle).
+    parts = [KEY, _CHUNK] if hot is not None else [KEY]
     if saved is not None:
-        cold = saved.withColumn(_CHUNK, F.lit(0).cast("long")).select(
-            KEY, _CHUNK, _C_ACCT, _C_TXN, _C_WS, _C_WC
-        )
+        cold = saved
+        if hot is not None:
+            # Hot keys take their saved state through their chunk carries;
+            # every other key is the single chunk 0.
+            cold = cold.join(F.broadcast(hot), KEY, "left_anti").withColumn(
+                _CHUNK, F.lit(0).cast("long")
+            )
+        cold = cold.select(*parts, _C_ACCT, _C_TXN, _C_WS, _C_WC)
         carries = cold if carries is None else carries.unionByName(cold)
 
-    ev = ev.repartition(KEY, _CHUNK)
+    ev = ev.repartition(*parts)
     if carries is not None:
-        ev = ev.join(carries.hint("shuffle_hash"), [KEY, _CHUNK], "left")
+        ev = ev.join(carries.hint("shuffle_hash"), parts, "left")
     else:
         ev = (
             ev.withColumn(_C_ACCT, F.lit(None).cast(_ACCT_TYPE))
@@ -543,10 +567,10 @@ def attach_history(
             .withColumn(_C_WC, F.lit(None).cast("long"))
         )
     if drop_copies:
-        ev = _drop_copies(ev, order)
+        ev = _drop_copies(ev, order, parts)
 
     before = (
-        Window.partitionBy(KEY, _CHUNK)
+        Window.partitionBy(*parts)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
