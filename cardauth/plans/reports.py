@@ -402,17 +402,29 @@ def threshold_grid(
             cols.append(F.count(F.when(rules[4].condition, 1)).alias(f"hf_{n}"))
             cols.append(F.count(F.when(F.size(violations(rules)) > 0, 1)).alias(f"rej_{n}"))
         cols.append(F.count(F.when(default_rules(interval_s)[5].condition, 1)).alias("doubled"))
-        agg = judged.agg(*cols)
-        for n in sizes:
-            parts.append(
-                agg.select(
-                    F.lit(interval_s).alias("interval_s"),
+        # One aggregate per interval; its burst-size rows come out of one
+        # explode, so the history pass runs once per interval.
+        rows = F.array(
+            *[
+                F.struct(
                     F.lit(n).alias("max_txns"),
                     F.col(f"hf_{n}").alias("high_frequency"),
-                    F.col("doubled"),
                     F.col(f"rej_{n}").alias("rejected"),
                 )
+                for n in sizes
+            ]
+        )
+        parts.append(
+            judged.agg(*cols).select(
+                F.lit(interval_s).alias("interval_s"), "doubled", F.explode(rows).alias("r")
+            ).select(
+                "interval_s",
+                F.col("r.max_txns").alias("max_txns"),
+                F.col("r.high_frequency").alias("high_frequency"),
+                "doubled",
+                F.col("r.rejected").alias("rejected"),
             )
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
