@@ -130,6 +130,19 @@ def judge(
     ).withColumn("shown_available_limit", limit)
 
 
+def written_judgement(spark: SparkSession, raw: DataFrame, name: str, **kw) -> DataFrame:
+    """``judge(raw, **kw)`` written once to a fresh table and read back.
+
+    For jobs that read the judged events several times (running aggregates
+    read their input more than once): the history is computed once, and the
+    table under the shared folder cuts the lineage, so a lost executor does
+    not send the job back through the whole history.
+    """
+    path = f"{run_folder(spark, name)}/judged"
+    judge(raw, **kw).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def verdict_rows(judged: DataFrame) -> DataFrame:
     """The verdict record: message id, key, shown account and codes."""
     return judged.select(

@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from cardauth.functions.rules import Rule, default_rules, violations
 from cardauth.functions.timefmt import seconds_between, utc_date, utc_hour
 from cardauth.operators.running import Running, running_aggregates
-from cardauth.plans.authorize import CHUNK_SPAN, HOT_ROWS, INPUT_ORDER, judge
+from cardauth.plans.authorize import (
+    CHUNK_SPAN,
+    HOT_ROWS,
+    INPUT_ORDER,
+    judge,
+    written_judgement,
+)
 from cardauth.schema import (
     CARD_NOT_ACTIVE,
     CODES,
@@ -310,7 +316,10 @@ def first_rejection_per_account(
     spark: SparkSession, sf_dir: str, hot_rows: int = HOT_ROWS, chunk_span: int = CHUNK_SPAN
 ) -> DataFrame:
     """Each account's first flagged transaction, its codes and how many came before."""
-    judged = _with_txn_counter(_judged(spark, sf_dir), hot_rows, chunk_span)
+    raw = read_auth_inputs(spark, table(sf_dir, "auth_inputs"))
+    judged = _with_txn_counter(
+        written_judgement(spark, raw, "first_rejection_per_account"), hot_rows, chunk_span
+    )
     seq = F.struct("log_partition", "log_offset")
     first = F.min_by(F.struct("log_partition", "log_offset", "violations", "txns_before"), seq)
     return (

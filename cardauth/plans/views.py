@@ -160,15 +160,16 @@ def audit_account_history(
     raw = _raw(spark, sf_dir)
     keyed = keyed_messages(raw).select("log_partition", "log_offset", "key")
     if account_id is None:
-        chosen = (
+        # The busiest key, picked once: a single row comes back.
+        top = (
             keyed.groupBy("key")
             .count()
             .orderBy(F.col("count").desc(), F.col("key").asc())
             .limit(1)
-            .select(F.col("key").alias("account_id"))
+            .collect()
         )
-    else:
-        chosen = spark.createDataFrame([(account_id,)], "account_id string")
+        account_id = top[0]["key"] if top else None
+    chosen = spark.createDataFrame([(account_id,)], "account_id string")
     ranks = rank_in_key(
         keyed.join(F.broadcast(chosen.withColumnRenamed("account_id", "key")), "key", "left_semi")
     ).select("log_partition", "log_offset", "seq_in_key")
