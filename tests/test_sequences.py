@@ -300,3 +300,33 @@ def test_user_rule_appended_after_builtins(spark):
     df = spark.createDataFrame([_ctx(("T", "test", -3, 0), account=(False, 1))], CTX_SCHEMA)
     got = df.select(R.violations([*R.default_rules(), user]).alias("v")).collect()[0].v
     assert got == [CODE["R3"], "NON_POSITIVE_AMOUNT"]
+
+
+# ---------------------------------------------------------------------------
+# Hot-key chunks on the sf0.01 log, with and without saved state.
+# ---------------------------------------------------------------------------
+
+
+@pytest.mark.parametrize("with_state", [False, True])
+def test_chunked_log_equals_single_scan(spark, with_state):
+    """Cutting hot keys into offset ranges changes no verdict, also when resuming."""
+    from conftest import data_dir
+
+    from cardauth.plans.authorize import judge, verdict_rows
+    from cardauth.sources.inputs import read_auth_inputs, read_auth_state, table
+
+    folder = data_dir("sf0.01")
+    raw = read_auth_inputs(spark, table(folder, "auth_inputs"))
+    state = read_auth_state(spark, table(folder, "auth_state")) if with_state else None
+    cols = ["log_partition", "log_offset", "account_id", "active_card", "available_limit"]
+
+    def rows(df):
+        return sorted(
+            tuple(r[c] for c in cols) + (tuple(r["violations"]),)
+            for r in verdict_rows(df).collect()
+        )
+
+    single = rows(judge(raw, initial_state=state))
+    chunked = rows(judge(raw, initial_state=state, hot_rows=300, chunk_span=257))
+    assert len(single) == len(chunked) > 0
+    assert single == chunked
