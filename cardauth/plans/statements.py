@@ -1,10 +1,11 @@
 """DuckDB statements that restate what some jobs return, used to check them.
 
 Each statement runs over views named after the tables (``auth_inputs``,
-``violation_codes``). Statements of reports over verdicts refer to two more
-relations, supplied here as common table expressions: ``verdicts``, the
-flagship verdict statement, and ``messages``, the distinct messages of the log.
-The files live in ``sql/`` beside this module, one per job they describe.
+``violation_codes``). Statements may refer to three derived relations,
+supplied here as common table expressions when used: ``messages``, the
+distinct messages of the log; ``verdicts``, the flagship verdict statement;
+and ``tx_windows``, every valid transaction with its anchored window. The
+files live in ``sql/`` beside this module, one per job they describe.
 """
 
 from __future__ import annotations
@@ -13,24 +14,38 @@ import re
 from pathlib import Path
 
 _DIR = Path(__file__).resolve().parent / "sql"
-_DERIVED = re.compile(r"\b(verdicts|messages)\b")
+
+_MESSAGES = "SELECT DISTINCT ON (log_partition, log_offset) * FROM auth_inputs"
+# Derived relations in definition order (later ones may use earlier ones).
+_DERIVED = ("messages", "verdicts", "tx_windows")
 
 
 def _text(name: str) -> str:
     return (_DIR / f"{name}.sql").read_text()
 
 
+def _definition(name: str) -> str:
+    if name == "messages":
+        return _MESSAGES
+    if name == "verdicts":
+        return _text("authorize_inputs")
+    return _text(name)
+
+
+def _uses(body: str) -> set[str]:
+    code = re.sub(r"--[^\n]*", "", body)
+    return {n for n in _DERIVED if re.search(rf"\b{n}\b", code)}
+
+
 def statement(name: str) -> str:
-    """The DuckDB statement of job ``name``, with ``verdicts`` / ``messages`` defined."""
+    """The DuckDB statement of job ``name``, with the derived relations it uses defined."""
     body = _text(name)
-    if not _DERIVED.search(re.sub(r"--[^\n]*", "", body)):
+    needed = _uses(body)
+    if "tx_windows" in needed:
+        needed |= _uses(_text("tx_windows"))
+    if not needed:
         return body
-    return (
-        "WITH verdicts AS (\n"
-        + _text("authorize_inputs")
-        + "\n), messages AS (\n"
-        + "  SELECT DISTINCT ON (log_partition, log_offset) * FROM auth_inputs\n"
-        + ")\nSELECT * FROM (\n"
-        + body
-        + "\n)"
+    ctes = ",\n".join(
+        f"{n} AS (\n{_definition(n)}\n)" for n in _DERIVED if n in needed
     )
+    return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"
