@@ -1,11 +1,12 @@
 """DuckDB statements that restate what some jobs return, used to check them.
 
 Each statement runs over views named after the tables (``auth_inputs``,
-``violation_codes``). Statements may refer to three derived relations,
+``violation_codes``). Statements may refer to four derived relations,
 supplied here as common table expressions when used: ``messages``, the
 distinct messages of the log; ``verdicts``, the flagship verdict statement;
-and ``tx_windows``, every valid transaction with its anchored window. The
-files live in ``sql/`` beside this module, one per job they describe.
+``tx_windows``, every valid transaction with its anchored window; and
+``context``, every valid event with its key's state before it. The files
+live in ``sql/`` beside this module, one per job they describe.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ _DIR = Path(__file__).resolve().parent / "sql"
 
 _MESSAGES = "SELECT DISTINCT ON (log_partition, log_offset) * FROM auth_inputs"
 # Derived relations in definition order (later ones may use earlier ones).
-_DERIVED = ("messages", "verdicts", "tx_windows")
+_DERIVED = ("messages", "verdicts", "tx_windows", "context")
 
 
 def _text(name: str) -> str:
@@ -41,8 +42,9 @@ def statement(name: str) -> str:
     """The DuckDB statement of job ``name``, with the derived relations it uses defined."""
     body = _text(name)
     needed = _uses(body)
-    if "tx_windows" in needed:
-        needed |= _uses(_text("tx_windows"))
+    for derived in ("context", "tx_windows"):
+        if derived in needed:
+            needed |= _uses(_text(derived))
     if not needed:
         return body
     ctes = ",\n".join(
