@@ -1,6 +1,8 @@
 -- Verdicts of the typed message log, written for DuckDB over a view named
 -- auth_inputs. Independent statement of the batch job: the anchored window is
 -- a recursive walk over each key's transactions in arrival order.
+-- ${interval_us} and ${max_txns} are the interval (microseconds) and burst
+-- size, filled in by the statement loader (120 s and 3 by default).
 WITH RECURSIVE msg AS (
   SELECT DISTINCT ON (log_partition, log_offset) * FROM auth_inputs
 ), flat AS (
@@ -30,13 +32,13 @@ WITH RECURSIVE msg AS (
   SELECT account_id, tn, rn, time_us AS anchor_us, 1 AS pos FROM tx WHERE tn = 1
   UNION ALL
   SELECT t.account_id, t.tn, t.rn,
-         CASE WHEN t.time_us < w.anchor_us + 120000000 THEN w.anchor_us ELSE t.time_us END,
-         CASE WHEN t.time_us < w.anchor_us + 120000000 THEN w.pos + 1 ELSE 1 END
+         CASE WHEN t.time_us < w.anchor_us + ${interval_us} THEN w.anchor_us ELSE t.time_us END,
+         CASE WHEN t.time_us < w.anchor_us + ${interval_us} THEN w.pos + 1 ELSE 1 END
   FROM win w JOIN tx t ON t.account_id = w.account_id AND t.tn = w.tn + 1
 ), dbl AS (
   SELECT t.account_id, t.rn FROM tx t
   JOIN tx p ON p.account_id = t.account_id AND p.tn = t.tn - 1
-  WHERE t.time_us < p.time_us + 120000000
+  WHERE t.time_us < p.time_us + ${interval_us}
     AND t.amount = p.amount
     AND t.transaction_id = p.transaction_id
     AND t.txn_account_id = p.txn_account_id
@@ -53,7 +55,7 @@ SELECT e.log_partition, e.log_offset, e.account_id,
          CASE WHEN e.has_txn AND a.rn IS NULL THEN 'ACCOUNT_NOT_INITIALIZED' END,
          CASE WHEN e.has_txn AND NOT a.active_card THEN 'CARD_NOT_ACTIVE' END,
          CASE WHEN e.has_txn AND e.amount > a.available_limit THEN 'INSUFFICIENT_LIMIT' END,
-         CASE WHEN w.pos > 3 THEN 'HIGH_FREQUENCY_SMALL_INTERVAL' END,
+         CASE WHEN w.pos > ${max_txns} THEN 'HIGH_FREQUENCY_SMALL_INTERVAL' END,
          CASE WHEN d.rn IS NOT NULL THEN 'DOUBLED_TRANSACTION' END], lambda x: x IS NOT NULL) AS violations
 FROM ev e
 LEFT JOIN acct a ON a.account_id = e.account_id AND a.rn < e.rn

@@ -21,16 +21,19 @@ _MESSAGES = "SELECT DISTINCT ON (log_partition, log_offset) * FROM auth_inputs"
 _DERIVED = ("messages", "verdicts", "tx_windows", "context")
 
 
-def _text(name: str) -> str:
-    return (_DIR / f"{name}.sql").read_text()
+def _text(name: str, interval_s: int = 120, max_txns: int = 3) -> str:
+    text = (_DIR / f"{name}.sql").read_text()
+    return text.replace("${interval_us}", str(int(interval_s) * 1_000_000)).replace(
+        "${max_txns}", str(int(max_txns))
+    )
 
 
-def _definition(name: str) -> str:
+def _definition(name: str, **params) -> str:
     if name == "messages":
         return _MESSAGES
     if name == "verdicts":
-        return _text("authorize_inputs")
-    return _text(name)
+        return _text("authorize_inputs", **params)
+    return _text(name, **params)
 
 
 def _uses(body: str) -> set[str]:
@@ -38,9 +41,13 @@ def _uses(body: str) -> set[str]:
     return {n for n in _DERIVED if re.search(rf"\b{n}\b", code)}
 
 
-def statement(name: str) -> str:
-    """The DuckDB statement of job ``name``, with the derived relations it uses defined."""
-    body = _text(name)
+def statement(name: str, **params) -> str:
+    """The DuckDB statement of job ``name``, with the derived relations it uses defined.
+
+    ``params`` (``interval_s``, ``max_txns``) change the thresholds of the
+    verdict statement from their defaults of 120 s and 3.
+    """
+    body = _text(name, **params)
     needed = _uses(body)
     for derived in ("context", "tx_windows"):
         if derived in needed:
@@ -48,6 +55,6 @@ def statement(name: str) -> str:
     if not needed:
         return body
     ctes = ",\n".join(
-        f"{n} AS (\n{_definition(n)}\n)" for n in _DERIVED if n in needed
+        f"{n} AS (\n{_definition(n, **params)}\n)" for n in _DERIVED if n in needed
     )
     return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"
