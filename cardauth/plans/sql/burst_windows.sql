@@ -3,7 +3,7 @@ SELECT account_id,
        arg_min(log_partition, tn) AS log_partition,
        arg_min(log_offset, tn) AS first_offset,
        arg_max(log_offset, tn) AS last_offset,
-       make_timestamp(anchor_us) AS window_start,
+       timezone('UTC', make_timestamp(anchor_us)) AS window_start,
        CAST(count(*) AS BIGINT) AS transactions
 FROM tx_windows
 GROUP BY account_id, anchor_us

@@ -30,7 +30,7 @@ WITH ev AS (
   WINDOW w AS (PARTITION BY account_id ORDER BY log_offset, log_partition
                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
-SELECT b.*, make_timestamp(tw.anchor_us) AS window_start, CAST(tw.pos AS BIGINT) AS window_count
+SELECT b.*, timezone('UTC', make_timestamp(tw.anchor_us)) AS window_start, CAST(tw.pos AS BIGINT) AS window_count
 FROM before b
 LEFT JOIN tx_windows tw
   ON tw.account_id = b.account_id AND tw.log_partition = b.prev_id.p AND tw.log_offset = b.prev_id.o

@@ -1,7 +1,7 @@
 -- The 100 largest anchored windows; beyond the third transaction each is flagged.
 WITH w AS (
   SELECT account_id, arg_min(log_offset, tn) AS first_offset,
-         make_timestamp(anchor_us) AS window_start, count(*) AS n
+         timezone('UTC', make_timestamp(anchor_us)) AS window_start, count(*) AS n
   FROM tx_windows
   GROUP BY account_id, anchor_us
 ), ranked AS (

@@ -23,7 +23,7 @@ WITH ev AS (
   FROM ev WHERE "transaction" IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY log_offset DESC, log_partition DESC) = 1
 ), last_window AS (
-  SELECT account_id, make_timestamp(anchor_us) AS window_start, CAST(pos AS BIGINT) AS window_count
+  SELECT account_id, timezone('UTC', make_timestamp(anchor_us)) AS window_start, CAST(pos AS BIGINT) AS window_count
   FROM tx_windows
   QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY tn DESC) = 1
 )
