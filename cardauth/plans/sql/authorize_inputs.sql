@@ -2,14 +2,16 @@
 -- auth_inputs. Independent statement of the batch job: the anchored window is
 -- a recursive walk over each key's transactions in arrival order.
 -- ${interval_us} and ${max_txns} are the interval (microseconds) and burst
--- size, filled in by the statement loader (120 s and 3 by default).
+-- size (120 s and 3 by default); ${account_key} and ${key_order} are the key
+-- of an account record and the order within a key. The statement loader
+-- fills them in.
 WITH RECURSIVE msg AS (
   SELECT DISTINCT ON (log_partition, log_offset) * FROM auth_inputs
 ), flat AS (
   SELECT log_partition, log_offset,
          account IS NOT NULL AS has_account,
          "transaction" IS NOT NULL AS has_txn,
-         CASE WHEN account IS NOT NULL THEN coalesce(account.account_id, 'default-account-id') END AS acct_id,
+         CASE WHEN account IS NOT NULL THEN ${account_key} END AS acct_id,
          CASE WHEN account IS NOT NULL THEN coalesce(account.active_card, false) END AS active_card,
          CASE WHEN account IS NOT NULL THEN coalesce(account.available_limit, 0) END AS available_limit,
          CASE WHEN "transaction" IS NOT NULL THEN coalesce("transaction".transaction_id, 'default-transaction-id') END AS transaction_id,
@@ -23,7 +25,7 @@ WITH RECURSIVE msg AS (
 ), ev AS (
   SELECT *, coalesce(acct_id, txn_account_id) AS account_id,
          row_number() OVER (PARTITION BY coalesce(acct_id, txn_account_id)
-                            ORDER BY log_offset, log_partition) AS rn
+                            ORDER BY ${key_order}) AS rn
   FROM flat
 ), tx AS (
   SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY rn) AS tn
