@@ -117,10 +117,15 @@ def render_verdict_log(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def write_by_day(verdicts: DataFrame, path: str) -> None:
-    """Write verdicts partitioned by UTC ingestion date, replacing only the dates written."""
+    """Write verdicts partitioned by UTC ingestion date, replacing only the dates written.
+
+    Rows are rebalanced by date rather than hash-partitioned by it: a day
+    holds a seventh of a week's log, and adaptive execution splits each
+    date's rows over as many evenly sized tasks as its volume needs.
+    """
     (
         verdicts.withColumn("ingest_date", utc_date("ingested_at"))
-        .repartition("ingest_date")
+        .hint("rebalance", "ingest_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ingest_date")
@@ -142,7 +147,10 @@ def write_verdicts_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     path = f"{checkpoint_root(spark)}/write_verdicts_by_day/verdicts"
     write_by_day(rows, path)
-    back = spark.read.parquet(path)
+    # Report the dates this input wrote; the folder may hold other dates
+    # from earlier runs, which the dynamic overwrite leaves in place.
+    written = rows.select(utc_date("ingested_at").alias("ingest_date")).distinct()
+    back = spark.read.parquet(path).join(written, "ingest_date", "left_semi")
     return back.groupBy("ingest_date").agg(
         F.count(F.lit(1)).alias("verdicts"),
         F.count(F.when(F.size("violations") > 0, 1)).alias("rejected"),
