@@ -51,6 +51,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardauth.schema import DEFAULT_ACCOUNT_ID, DEFAULT_TRANSACTION_ID
+from cardauth.session import checkpoint_root
 
 KEY = "account_id"
 _CHUNK = "_chunk"
@@ -379,21 +380,21 @@ def hot_keys(ev: DataFrame, hot_rows: int) -> DataFrame | None:
 
     One aggregation over the key column alone (map-side partial counts, so a
     hot key costs no more than any other). The result holds at most
-    ``rows / hot_rows`` keys, which bounds both the list brought back here and
-    the broadcast built from it. Deciding up front keeps the common case, no
-    hot key, to a single shuffle of the events.
+    ``rows / hot_rows`` keys, which bounds the broadcast built from it. It is
+    checkpointed to the shared checkpoint folder, so the keys stay on the
+    cluster and the aggregation runs once; only whether it is empty is
+    decided here, which keeps the common case, no hot key, to a single
+    shuffle of the events.
     """
-    rows = (
+    checkpoint_root(ev.sparkSession)
+    hot = (
         ev.groupBy(KEY)
         .count()
         .where(F.col("count") > hot_rows)
         .select(KEY)
-        .collect()
+        .checkpoint(eager=True)
     )
-    if not rows:
-        return None
-    schema = T.StructType([T.StructField(KEY, T.StringType())])
-    return ev.sparkSession.createDataFrame([(r[0],) for r in rows], schema)
+    return None if hot.isEmpty() else hot
 
 
 def _hot_carries(
