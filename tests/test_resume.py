@@ -15,6 +15,7 @@ from conftest import data_dir
 from model import KeyState, judge_sequence
 
 from cardauth.plans.authorize import authorize_from_saved_state
+from cardauth.plans.state_jobs import merge_account_state
 from cardauth.sources.inputs import read_auth_inputs, read_auth_state, table
 
 DA, DT = "default-account-id", "default-transaction-id"
@@ -26,7 +27,8 @@ def _us(ts):
     return int(ts.timestamp()) * 1_000_000 + ts.microsecond
 
 
-def _model_verdicts(spark, folder, use_saved=True):
+def _model_run(spark, folder, use_saved=True):
+    """(verdict per message id, final state per key with events, saved rows by key)."""
     raw = read_auth_inputs(spark, table(folder, "auth_inputs"))
     seen, by_key = set(), {}
     for r in raw.collect():
@@ -79,15 +81,21 @@ def _model_verdicts(spark, folder, use_saved=True):
             st.window = (_us(s.window_start), s.window_count)
         saved[s.account_id] = st
 
-    out = {}
+    out, final = {}, {}
     for key, events in by_key.items():
         events.sort(key=lambda e: e[0])
-        verdicts, _ = judge_sequence(
+        verdicts, state = judge_sequence(
             [e[2] for e in events], state=saved.get(key) if use_saved else None
         )
+        final[key] = state
         for (_, mid, _), (shown, codes) in zip(events, verdicts):
             out[mid] = (key, shown, tuple(codes))
-    return out
+    rows = {s.account_id: s for s in read_auth_state(spark, table(folder, "auth_state")).collect()}
+    return out, final, rows
+
+
+def _model_verdicts(spark, folder, use_saved=True):
+    return _model_run(spark, folder, use_saved)[0]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -103,3 +111,38 @@ def test_resumed_verdicts_match_the_sequential_model(spark, folder):
     assert len(got) == len(want)
     mismatches = [(k, got.get(k), v) for k, v in want.items() if got.get(k) != v]
     assert mismatches[:5] == []
+
+
+def _saved_tuple(row):
+    acc, t = row.account, row.last_transaction
+    return (
+        None if acc is None else (acc.active_card, acc.available_limit),
+        None
+        if t is None
+        else (t.transaction_id, t.account_id, t.merchant, t.amount, None if t.time is None else _us(t.time)),
+        None if row.window_start is None else _us(row.window_start),
+        row.window_count,
+    )
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_merged_state_matches_the_sequential_model(spark, folder):
+    sf = data_dir(folder)
+    _, final, saved_rows = _model_run(spark, sf)
+    want = {}
+    for key, st in final.items():
+        want[key] = (
+            st.account,
+            st.last_txn,
+            None if st.window is None else st.window[0],
+            None if st.window is None else st.window[1],
+            True,
+        )
+    for key, row in saved_rows.items():
+        if key not in final:
+            want[key] = (*_saved_tuple(row), False)
+    got = {r.account_id: (*_saved_tuple(r), r.updated) for r in merge_account_state(spark, sf).collect()}
+    assert any(not v[-1] for v in want.values()) and any(v[-1] for v in want.values())
+    assert len(got) == len(want)
+    mismatches = [(k, got.get(k), v) for k, v in want.items() if got.get(k) != v]
+    assert mismatches[:5] == []
