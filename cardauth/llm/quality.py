@@ -15,7 +15,6 @@ from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardauth.llm.tables import as_bytes, map_rows
 
@@ -25,7 +24,7 @@ MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEATED_PERCENT = 30
 #: Documents that the order of the rules is estimated on.
-SAMPLE_ROWS = 1000
+SAMPLE_ROWS = 500
 
 
 class Document:
@@ -126,24 +125,15 @@ def order_rules(
 ) -> tuple[Rule, ...]:
     """The rules by documents rejected per second, most first, on a sample of ``docs``."""
 
-    def make():
-        def work(batch):
-            texts = [Document(text) for text in batch.column("text").to_pylist()]
-            texts = [doc for doc in texts if not doc.base_failed]
-            seconds, rejected = [], []
-            for rule in rules:
-                began = time.perf_counter()
-                rejected.append(sum(map(rule, texts)))
-                seconds.append(time.perf_counter() - began)
-            return {"rule": range(len(rules)), "seconds": seconds, "rejected": rejected}
+    sample = docs.select(as_bytes().alias("text")).sample(0.1, seed=1).take(sample_rows)
+    texts = [doc for doc in (Document(bytes(row["text"])) for row in sample) if not doc.base_failed]
 
-        return work
+    def rejected_per_second(rule: Rule) -> float:
+        began = time.perf_counter()
+        rejected = sum(map(rule, texts))
+        return rejected / (time.perf_counter() - began + 1e-9)
 
-    sample = docs.select(as_bytes().alias("text")).sample(0.1, seed=1).limit(sample_rows)
-    measured = map_rows(sample, "rule int, seconds double, rejected long", make)
-    rate = F.sum("rejected") / F.greatest(F.sum("seconds"), F.lit(1e-9))
-    found = {row[0]: row[1] for row in measured.groupBy("rule").agg(rate).collect()}
-    return tuple(rules[k] for k in sorted(range(len(rules)), key=lambda k: -found.get(k, 0)))
+    return tuple(sorted(rules, key=rejected_per_second, reverse=True))
 
 
 def judge(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
