@@ -2,7 +2,7 @@
 
 A window is ``WINDOW`` consecutive words. Documents travel in slices of a few
 megabytes. In each slice, consecutive windows that share their minimiser (the
-lowest hash of three consecutive words inside the window) form a run, and each
+lowest hash of two consecutive words inside the window) form a run, and each
 different run goes once, as a packed string, to the minimiser's bucket: equal
 windows have equal minimisers, so they meet there. The bucket sorts its windows
 and answers, per slice, which ones a smaller document has. A passage that very
@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 from cardauth.llm.tables import as_bytes, saved
 
 WINDOW = 13
-ANCHOR = 3
+ANCHOR = 2
 SLICE_TEXT = 4 << 20
 BUCKET_TEXT = 8 << 20
+WORDS_AT_ONCE = 1 << 16
+#: Effort of compression; what travels is several times the text.
+LEVEL = 6
 #: Sorts documents without an id last; nothing is removed in favour of one.
 NO_ID = np.iinfo(np.int64).max
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -34,11 +37,17 @@ def word_hashes(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word; ``starts`` has where words start, each ends with a space."""
     sizes = np.diff(starts, append=len(text))
     powers = np.cumprod(np.full(int(sizes.max()), _MIX))
-    place = np.arange(len(text), dtype=np.int32) - np.repeat(starts.astype(np.int32), sizes)
-    mixed = np.add.reduceat((text + np.uint64(1)) * powers[place], starts)
-    mixed ^= mixed >> np.uint64(29)
-    mixed *= _MIX
-    return mixed ^ mixed >> np.uint64(32)
+    hashes = np.empty(len(starts), np.uint64)
+    for k in range(0, len(starts), WORDS_AT_ONCE):
+        begin, size = starts[k : k + WORDS_AT_ONCE], sizes[k : k + WORDS_AT_ONCE]
+        own = text[begin[0] : begin[-1] + size[-1]]
+        place = np.arange(len(own)) - np.repeat(begin - begin[0], size)
+        hashes[k : k + len(begin)] = np.add.reduceat(
+            (own + np.uint64(1)) * powers[place], begin - begin[0]
+        )
+    hashes ^= hashes >> np.uint64(29)
+    hashes *= _MIX
+    return hashes ^ hashes >> np.uint64(32)
 
 
 def rolled(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -106,7 +115,7 @@ def in_slices(docs: DataFrame) -> DataFrame:
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, table.schema) as writer:
             writer.write_table(table)
-        data = zstandard.compress(sink.getvalue(), 1)
+        data = zstandard.compress(sink.getvalue(), LEVEL)
         return pa.RecordBatch.from_pydict({"data": [data]})
 
     rows = docs.select("doc_id", as_bytes().alias("text")).mapInArrow(run, "data binary")
@@ -129,7 +138,9 @@ def send_runs(slices: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             for number, data in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 _, runs = opened(data)
-                first = {text: k for k, text in reversed([*enumerate(runs.strings())])}
+                first: dict[bytes, int] = {}
+                for k, text in enumerate(runs.strings()):
+                    first.setdefault(text, k)
                 if not first:
                     continue
                 texts, entry = list(first), np.fromiter(first.values(), np.int32, len(first))
@@ -141,8 +152,10 @@ def send_runs(slices: DataFrame, buckets: int) -> DataFrame:
                     own = entry[order[a:b]]
                     owners = runs.ids[runs.begin[own]]
                     body = b"\n".join([texts[k] for k in order[a:b].tolist()])
-                    head = np.int64(len(own)).tobytes() + own.tobytes() + owners.tobytes()
-                    out.append(zstandard.compress(head + body, 3))
+                    # both rise, and small differences take less space
+                    steps = np.concatenate([np.diff(own, prepend=0), np.diff(owners, prepend=0)])
+                    head = np.int64(len(own)).tobytes() + steps.astype(np.int64).tobytes()
+                    out.append(zstandard.compress(head + body, LEVEL))
                 yield pa.RecordBatch.from_pydict(
                     {
                         "bucket": pa.array(bucket[order[edges[:-1]]]),
@@ -160,9 +173,8 @@ def answer(table: pa.Table) -> pa.Table:
     for part, data in enumerate(table.column("data").to_pylist()):
         data = zstandard.decompress(data)
         count = int(np.frombuffer(data, np.int64, 1)[0])
-        entry = np.frombuffer(data, np.int32, count, 8)
-        owner = np.frombuffer(data, np.int64, count, 8 + 4 * count)
-        text = data[8 + 12 * count :] + b"\n"
+        entry, owner = np.frombuffer(data, np.int64, 2 * count, 8).reshape(2, -1).cumsum(1)
+        text = data[8 + 16 * count :] + b"\n"
         coded = np.frombuffer(text, np.uint8)
         stops = np.flatnonzero((coded == 32) | (coded == 10))
         starts = np.concatenate([[0], stops[:-1] + 1])
