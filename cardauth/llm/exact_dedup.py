@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 from cardauth.llm.tables import SPACES, keep_rows, saved, text_key
 from cardauth.session import run_folder
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STORE_SETTINGS = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.allowFAllocate": "false",  # else every store reserves tens of megabytes
+}
 #: Bytes of digest rows that one micro-batch takes in.
 BATCH_BYTES = 1 << 30
 #: Up to so many repeated contents are broadcast to pick the texts to compare.
@@ -41,8 +45,10 @@ def content_state(rows: DataFrame) -> DataFrame:
     ``rows`` must be a saved table. ``best`` is the largest ``rank`` struct.
     """
     spark = rows.sparkSession.newSession()  # the store's settings stay out of the caller's session
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    for name, value in STORE_SETTINGS.items():
+        spark.conf.set(f"spark.sql.streaming.stateStore.{name}", value)
     checkpoint = run_folder(spark, "content-state")
     source = spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", BATCH_BYTES)
     folders = sorted({path.rsplit("/", 1)[0] for path in rows.inputFiles()})
