@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import defaultdict
 
 import numpy as np
@@ -64,9 +65,9 @@ def tokenize(
                 known.clear()
                 held = 0
             new = list({word for words in texts for word in words}.difference(known))
-            coded = encoder.encode_batch([word.decode() for word in new], add_special_tokens=False)
+            coded = encoder.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
             for word, code in zip(new, coded, strict=True):
-                known[word] = ids = np.array(code.ids, "<u4").tobytes()
+                known[word] = ids = array("I", code.ids).tobytes()
                 held += len(word) + len(ids) + 100
             out = defaultdict(list)
             for doc_id, words in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
