@@ -101,7 +101,7 @@ def best_cut(scored: DataFrame) -> DataFrame:
     """One row: the score from which on URLs are accepted with the fewest errors.
 
     ``scored`` has the columns verdict and score. Scores are counted in steps of
-    0.01. Without a rejected URL there is no lower limit.
+    0.01, and the cut lies halfway between two steps. There is none without scores.
     """
     steps = scored.groupBy(F.round("score", 2).alias("step")).agg(
         F.count(F.when(F.col("verdict") == ALLOW, 1)).alias(ALLOW),
@@ -110,8 +110,9 @@ def best_cut(scored: DataFrame) -> DataFrame:
     below = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     above = Window.orderBy("step").rowsBetween(0, Window.unboundedFollowing)
     errors = F.coalesce(F.sum(ALLOW).over(below), F.lit(0)) + F.sum(BLOCK).over(above)
-    cuts = steps.select("step", errors.alias("errors"))
-    return cuts.agg(F.min_by("step", F.struct("errors", "step")).alias("cut"))
+    lower = F.coalesce(F.lag("step").over(Window.orderBy("step")), F.col("step"))
+    cuts = steps.select(((lower + F.col("step")) / 2).alias("cut"), errors.alias("errors"))
+    return cuts.agg(F.min_by("cut", F.struct("errors", "cut")).alias("cut"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
