@@ -11,7 +11,7 @@ from cardauth.functions.render import render_line
 from cardauth.functions.timefmt import utc_date
 from cardauth.plans.authorize import input_context, judge
 from cardauth.plans.messages import keyed_messages, rank_in_key
-from cardauth.session import checkpoint_root, run_folder
+from cardauth.session import run_folder
 from cardauth.sources.inputs import read_auth_inputs, table
 
 _ID = ("log_partition", "log_offset", "account_id")
@@ -145,13 +145,9 @@ def write_verdicts_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
         "violations",
         "ingested_at",
     )
-    path = f"{checkpoint_root(spark)}/write_verdicts_by_day/verdicts"
+    path = f"{run_folder(spark, 'write_verdicts_by_day')}/verdicts"
     write_by_day(rows, path)
-    # Report the dates this input wrote; the folder may hold other dates
-    # from earlier runs, which the dynamic overwrite leaves in place.
-    written = rows.select(utc_date("ingested_at").alias("ingest_date")).distinct()
-    back = spark.read.parquet(path).join(written, "ingest_date", "left_semi")
-    return back.groupBy("ingest_date").agg(
+    return spark.read.parquet(path).groupBy("ingest_date").agg(
         F.count(F.lit(1)).alias("verdicts"),
         F.count(F.when(F.size("violations") > 0, 1)).alias("rejected"),
     )

@@ -207,3 +207,32 @@ def test_line_router_gives_every_line_one_status(spark, line_log, tmp_path):
     assert status.select("log_file", "line_no").distinct().count() == lines.count()
     events = spark.read.parquet(f"{out}/events")
     assert events.count() == status.where(F.col("status") == "valid").count()
+
+
+def test_files_out_of_name_order_lose_no_verdict(spark, tmp_path):
+    # made-up log lines of one account
+    line = '{"transaction":{"accountId":"a","merchant":"m","amount":1,"time":"2024-03-04T10:%02d:00Z"}}'
+    schema = "log_file string, line_no int, line string, file_modified_at timestamp"
+    files = [
+        spark.createDataFrame([(name, k, line % (10 * n + k), None) for k in (1, 2, 3)], schema)
+        for n, name in enumerate(("b.log", "a.log"))
+    ]
+    _write_in_order(files, tmp_path / "log")
+    source = stream_table(spark, str(tmp_path / "log"), files[0].schema, max_files_per_trigger=1)
+    run_to_end(*S.start_line_authorizer(source, str(tmp_path / "out")))
+    got = spark.read.parquet(str(tmp_path / "out/verdicts"))
+    assert got.select("log_file", "line_no").distinct().count() == got.count() == 6
+
+
+def test_hours_are_utc_in_any_session_time_zone(spark, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        rows = spark.sql("SELECT timestamp'2024-03-04T10:40:00Z' AS ingested_at, array('A') AS violations")
+        _write_in_order([rows], tmp_path / "log")
+        source = stream_table(spark, str(tmp_path / "log"), rows.schema)
+        run_to_end(S.start_hourly_counts(source, str(tmp_path / "out")))
+        got = spark.read.parquet(str(tmp_path / "out/hourly_counts"))
+        assert got.selectExpr("unix_seconds(ingest_hour) % 3600").first()[0] == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
