@@ -39,8 +39,8 @@ def tokenize(
 ) -> DataFrame:
     """Token pieces of at most ``capacity`` ids: doc_id, piece, start, length, ids_crc32.
 
-    ``tokenizer`` is the path of a tokenizer file that drops white space, so a
-    text's ids are those of its words. Each document ends with ``END_ID``; only
+    ``tokenizer`` is the path of a tokenizer file that lower-cases texts and drops
+    white space, so a text's ids are those of its words in lower case. Each document ends with ``END_ID``; only
     longer ones are cut. Null and empty texts give one piece that holds just the
     end id. A row with a null id keeps it, and repeated rows are packed each on
     their own. ``with_ids`` adds the ids themselves.
@@ -60,7 +60,11 @@ def tokenize(
 
         def work(batch: pa.RecordBatch) -> dict:
             nonlocal held
-            texts = [text.split() for text in batch.column("text").to_pylist()]
+            # fewer different words; only the names of special tokens must keep their case
+            texts = [
+                (text if b"<|" in text else text.lower()).split()
+                for text in batch.column("text").to_pylist()
+            ]
             if held > CACHE_BYTES:
                 known.clear()
                 held = 0
