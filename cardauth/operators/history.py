@@ -138,44 +138,93 @@ def normalize_saved_state(state: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def _changes(column: pa.Array) -> np.ndarray:
+    """For each row but the first, whether its value differs from the row above."""
+    codes = column.dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False)
+    return codes[1:] != codes[:-1]
+
+
+def _numbers(column: pa.Array) -> np.ndarray:
+    return column.cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False)
+
+
+def _valid(column: pa.Array) -> np.ndarray:
+    return column.is_valid().to_numpy(zero_copy_only=False)
+
+
+def _restarts(t: np.ndarray, first: np.ndarray, ws: np.ndarray, has_ws: np.ndarray, interval_us: int):
+    """Positions where the window restarts, for the transaction times of several groups.
+
+    Group g holds ``t[first[g]:first[g + 1]]`` and enters with the window start
+    ``ws[g]``, if any. A restart is always a new maximum of its group's times, so
+    the next one is the first place where the running maximum reaches the end of
+    the window. That place is searched for all positions at once; only the
+    restarts themselves are then followed one by one.
+    """
+    values, rank = np.unique(t, return_inverse=True)
+    width = len(values) + 1
+    group = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    highest = np.maximum.accumulate(group * width + rank)
+
+    def reaches(groups: np.ndarray, times: np.ndarray) -> np.ndarray:
+        return np.searchsorted(highest, groups * width + np.searchsorted(values, times))
+
+    following = reaches(group, t + interval_us).tolist()
+    entry = np.where(has_ws, reaches(np.arange(len(ws)), ws + interval_us), first[:-1])
+    found = []
+    for at, end in zip(entry.tolist(), first[1:].tolist(), strict=True):
+        while at < end:
+            found.append(at)
+            at = following[at]
+    return np.array(found, np.int64)
+
+
 def _window_scan(interval_us: int):
     """mapInArrow body: attach the anchored window before each row.
 
     Rows arrive sorted by (key, chunk, order); a new (key, chunk) starts from
-    its carry columns.
+    its carry columns, one that goes on from the batch before from its last window.
     """
 
     def run(batches):
-        cur_key = cur_chunk = None
-        ws = wc = None
+        last = None
+        ws_last = wc_last = None
         for batch in batches:
-            keys = batch.column(KEY).to_pylist()
-            chunks = batch.column(_CHUNK).to_pylist()
-            has_txn = batch.column("has_txn").to_pylist()
-            times = batch.column(_T).to_pylist()
-            carry_ws = batch.column(_C_WS).to_pylist()
-            carry_wc = batch.column(_C_WC).to_pylist()
-            n = len(keys)
-            out_s = [None] * n
-            out_c = [None] * n
-            for i in range(n):
-                k = keys[i]
-                ch = chunks[i]
-                if k != cur_key or ch != cur_chunk:
-                    cur_key, cur_chunk = k, ch
-                    ws, wc = carry_ws[i], carry_wc[i]
-                    if ws is None or wc is None:
-                        ws = wc = None
-                out_s[i] = ws
-                out_c[i] = wc
-                if has_txn[i]:
-                    t = times[i]
-                    if ws is not None and t < ws + interval_us:
-                        wc += 1
-                    else:
-                        ws, wc = t, 1
-            yield batch.append_column("_ws", pa.array(out_s, pa.int64())).append_column(
-                "_wc", pa.array(out_c, pa.int64())
+            n = batch.num_rows
+            if not n:
+                continue
+            keys, chunks = batch.column(KEY), batch.column(_CHUNK)
+            head = np.flatnonzero(np.concatenate(([True], _changes(keys) | _changes(chunks))))
+            ws, wc = _numbers(batch.column(_C_WS))[head], _numbers(batch.column(_C_WC))[head]
+            has_ws = (_valid(batch.column(_C_WS)) & _valid(batch.column(_C_WC)))[head]
+            if (keys[0].as_py(), chunks[0].as_py()) == last:
+                has_ws[0] = ws_last is not None
+                ws[0], wc[0] = ws_last or 0, wc_last or 0
+
+            has_txn = batch.column("has_txn").fill_null(False).to_numpy(zero_copy_only=False)
+            t = _numbers(batch.column(_T))[has_txn]
+            seen = np.concatenate(([0], np.cumsum(has_txn)))  # transactions before each row
+            first = seen[np.append(head, n)]
+            start = np.full(len(t) + 1, -1)
+            restarts = _restarts(t, first, ws, has_ws, interval_us)
+            start[restarts] = restarts
+            start = np.maximum.accumulate(start)
+
+            # the window before a row is the one after the transaction above it, if its group has one;
+            # the last entry is the window after the whole batch
+            group = np.repeat(np.arange(len(head)), np.diff(np.append(head, n)))
+            group = np.append(group, group[-1])
+            begin = np.where(seen > first[group], start[seen - 1], -1)
+            restarted = begin >= first[group]
+            known = restarted | has_ws[group]
+            times = np.append(t, 0)
+            out_s = np.where(restarted, times[begin], ws[group])
+            out_c = np.where(restarted, seen - begin, wc[group] + seen - first[group])
+            last = (keys[n - 1].as_py(), chunks[n - 1].as_py())
+            ws_last, wc_last = (int(out_s[n]), int(out_c[n])) if known[n] else (None, None)
+            unknown = ~known[:n]
+            yield batch.append_column("_ws", pa.array(out_s[:n], mask=unknown)).append_column(
+                "_wc", pa.array(out_c[:n], mask=unknown)
             )
 
     return run
