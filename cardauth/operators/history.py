@@ -429,7 +429,7 @@ def hot_keys(ev: DataFrame, hot_rows: int) -> DataFrame | None:
 
     One aggregation over the key column alone (map-side partial counts, so a
     hot key costs no more than any other). The result holds at most
-    ``rows / hot_rows`` keys, which bounds the broadcast built from it. It is
+    ``rows / hot_rows`` keys. It is
     checkpointed to the shared checkpoint folder, so the keys stay on the
     cluster and the aggregation runs once; only whether it is empty is
     decided here, which keeps the common case, no hot key, to a single
@@ -453,6 +453,7 @@ def _hot_carries(
     chunk: Column,
     interval_us: int,
     saved: DataFrame | None,
+    window: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Split hot keys into chunks and compute each chunk's entry state.
 
@@ -460,7 +461,7 @@ def _hot_carries(
     (key, chunk) of every hot key.
     """
     hot = hot_set.select(KEY, F.lit(True).alias("_hot"))
-    ev = ev.join(F.broadcast(hot), KEY, "left").withColumn(
+    ev = ev.join(hot, KEY, "left").withColumn(
         _CHUNK, F.when(F.col("_hot"), chunk.cast("long")).otherwise(F.lit(0).cast("long"))
     )
     hot_ev = ev.where(F.col("_hot"))
@@ -477,7 +478,7 @@ def _hot_carries(
         F.max(F.when(F.col("has_txn"), F.col(_T))).alias("_max_t"),
     )
     if saved is not None:
-        hot_saved = saved.join(F.broadcast(hot.select(KEY)), KEY, "left_semi").select(
+        hot_saved = saved.join(hot.select(KEY), KEY, "left_semi").select(
             KEY,
             F.col(_C_ACCT).alias("_s_acct"),
             F.col(_C_TXN).alias("_s_txn"),
@@ -511,12 +512,19 @@ def _hot_carries(
         "_s_wc",
     )
 
+    if not window:
+        nothing = F.lit(None).cast("long")
+        carries = summary.select(
+            KEY, _CHUNK, _C_ACCT, _C_TXN, nothing.alias(_C_WS), nothing.alias(_C_WC)
+        )
+        return ev.drop("_hot"), carries
+
     # Transfer summaries need the band of each chunk next to its rows.
     band = summary.select(KEY, _CHUNK, "_m_low", "_m_high")
     rows = (
         hot_ev.select(KEY, _CHUNK, *order, "has_txn", _T)
         .repartition(KEY, _CHUNK)
-        .join(band.hint("shuffle_hash"), [KEY, _CHUNK], "left")
+        .join(band, [KEY, _CHUNK], "left")
     )
     rows = _drop_copies(rows, order).sortWithinPartitions(KEY, _CHUNK, *order)
     summaries = rows.mapInArrow(_chunk_summaries(interval_us), _SUMMARY_SCHEMA)
@@ -566,6 +574,7 @@ def attach_history(
     chunk: Column | None = None,
     hot_rows: int = 1_000_000,
     drop_copies: bool = True,
+    window: bool = True,
 ) -> DataFrame:
     """Attach each key's state before every event.
 
@@ -575,11 +584,12 @@ def attach_history(
     with equal ``order`` are redelivered copies and are kept once when
     ``drop_copies`` is set. ``initial_state`` is a saved-state table in the
     layout of ``auth_state`` (keys without a row start empty). ``chunk`` turns
-    on hot-key splitting; see the module documentation.
+    on hot-key splitting; see the module documentation. Without ``window`` the
+    scan of anchored windows, the only part outside the JVM, is left out.
 
     Adds: prior_exists, prior_active_card, prior_available_limit,
     prev_exists, prev_transaction_id, prev_txn_account_id, prev_merchant,
-    prev_amount, prev_time, window_start, window_count.
+    prev_amount, prev_time and, with ``window``, window_start and window_count.
     """
     interval_us = int(interval_s) * 1_000_000
     ev = events.withColumn(_T, _micros(F.col("time")))
@@ -588,7 +598,7 @@ def attach_history(
     carries = None
     hot = hot_keys(ev, hot_rows) if chunk is not None else None
     if hot is not None:
-        ev, carries = _hot_carries(ev, hot, order, chunk, interval_us, saved)
+        ev, carries = _hot_carries(ev, hot, order, chunk, interval_us, saved, window)
     else:
         ev = ev.withColumn(_CHUNK, F.lit(0).cast("long"))
 
@@ -600,7 +610,7 @@ def attach_history(
         if hot is not None:
             # Hot keys take their saved state through their chunk carries;
             # every other key is the single chunk 0.
-            cold = cold.join(F.broadcast(hot), KEY, "left_anti").withColumn(
+            cold = cold.join(hot, KEY, "left_anti").withColumn(
                 _CHUNK, F.lit(0).cast("long")
             )
         cold = cold.select(*parts, _C_ACCT, _C_TXN, _C_WS, _C_WC)
@@ -608,7 +618,7 @@ def attach_history(
 
     ev = ev.repartition(*parts)
     if carries is not None:
-        ev = ev.join(carries.hint("shuffle_hash"), parts, "left")
+        ev = ev.join(carries, parts, "left")
     else:
         ev = (
             ev.withColumn(_C_ACCT, F.lit(None).cast(_ACCT_TYPE))
@@ -634,11 +644,17 @@ def attach_history(
     )
     ev = ev.withColumn("_prior", acct).withColumn("_prev", txn)
 
-    schema = T.StructType(
-        ev.schema.fields
-        + [T.StructField("_ws", T.LongType()), T.StructField("_wc", T.LongType())]
-    )
-    ev = ev.mapInArrow(_window_scan(interval_us), schema)
+    windows = []
+    if window:
+        schema = T.StructType(
+            ev.schema.fields
+            + [T.StructField("_ws", T.LongType()), T.StructField("_wc", T.LongType())]
+        )
+        ev = ev.mapInArrow(_window_scan(interval_us), schema)
+        windows = [
+            F.timestamp_micros(F.col("_ws")).alias("window_start"),
+            F.col("_wc").alias("window_count"),
+        ]
 
     prior = F.col("_prior")
     prev = F.col("_prev")
@@ -653,6 +669,5 @@ def attach_history(
         prev["merchant"].alias("prev_merchant"),
         prev["amount"].alias("prev_amount"),
         prev["time"].alias("prev_time"),
-        F.timestamp_micros(F.col("_ws")).alias("window_start"),
-        F.col("_wc").alias("window_count"),
+        *windows,
     )

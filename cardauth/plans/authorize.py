@@ -69,17 +69,19 @@ def input_context(
     hot_rows: int = HOT_ROWS,
     chunk_span: int = CHUNK_SPAN,
     only_keys: DataFrame | None = None,
+    window: bool = True,
 ) -> DataFrame:
     """Every distinct valid message with its key's state before it.
 
     ``only_keys`` (a frame with ``account_id``) restricts the job to those
     keys before any history is computed; a key's history depends only on its
-    own events, so the restriction changes no verdict.
+    own events, so the restriction changes no verdict. ``window`` says whether
+    the anchored window is part of that state.
     """
     order = INPUT_ORDER if honor_account_id else PARTITION_ORDER
     events = input_events(raw, honor_account_id)
     if only_keys is not None:
-        events = events.join(F.broadcast(only_keys.select("account_id")), "account_id", "left_semi")
+        events = events.join(only_keys.select("account_id"), "account_id", "left_semi")
     return attach_history(
         events,
         order,
@@ -87,6 +89,7 @@ def input_context(
         initial_state=initial_state,
         chunk=_chunk_for(order, chunk_span),
         hot_rows=hot_rows,
+        window=window,
     )
 
 

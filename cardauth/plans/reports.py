@@ -1,7 +1,7 @@
 """Reports over verdicts: counts, rankings and per-account / per-merchant summaries.
 
-Every report starts from :func:`cardauth.plans.authorize.judge` (one verdict per
-distinct valid message) and adds aggregations. Code counts are computed as
+Reports on verdicts start from :func:`cardauth.plans.authorize.judge` (one verdict
+per distinct valid message), others from the valid messages, and add aggregations. Code counts are computed as
 conditional sums in a single aggregate and then unpivoted, so the verdicts
 are scanned once per report; top-k reports use Spark's distributed
 ``orderBy().limit()``.
@@ -24,6 +24,7 @@ from cardauth.plans.authorize import (
     judge,
     written_judgement,
 )
+from cardauth.plans.messages import valid_defaulted
 from cardauth.schema import (
     CARD_NOT_ACTIVE,
     CODES,
@@ -38,6 +39,12 @@ def _judged(spark: SparkSession, sf_dir: str, **kw) -> DataFrame:
     return judge(read_auth_inputs(spark, table(sf_dir, "auth_inputs")), **kw)
 
 
+def _messages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct valid messages with defaults, for reports that need no history."""
+    valid = valid_defaulted(read_auth_inputs(spark, table(sf_dir, "auth_inputs")))
+    return valid.withColumn("account_id", F.col("key"))
+
+
 def _codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_violation_codes(spark, table(sf_dir, "violation_codes"))
 
@@ -190,9 +197,9 @@ def approved_spend_per_account_day(spark: SparkSession, sf_dir: str) -> DataFram
 
 def accounts_without_account_record(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accounts that sent transactions but never an account record."""
-    judged = _judged(spark, sf_dir)
+    messages = _messages(spark, sf_dir)
     return (
-        judged.groupBy("account_id")
+        messages.groupBy("account_id")
         .agg(
             F.count(F.when(F.col("has_account"), 1)).alias("_accounts"),
             F.count(F.when(F.col("has_txn"), 1)).alias("transactions"),
@@ -207,28 +214,29 @@ def accounts_without_account_record(spark: SparkSession, sf_dir: str) -> DataFra
 
 def repeated_account_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accounts sent more than one account record, and whether later ones differ."""
-    judged = _judged(spark, sf_dir)
     seq = F.struct(*[F.col(c) for c in INPUT_ORDER])
     pair = F.struct("active_card", "available_limit")
-    differs = ~(
-        F.col("active_card").eqNullSafe(F.col("prior_active_card"))
-        & F.col("available_limit").eqNullSafe(F.col("prior_available_limit"))
+    per_pair = (
+        _messages(spark, sf_dir)
+        .where(F.col("has_account"))
+        .groupBy("account_id", pair.alias("pair"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min(seq).alias("first"))
     )
+    # records equal to the stored one, the first, change nothing
     return (
-        judged.where(F.col("has_account"))
-        .groupBy("account_id")
+        per_pair.groupBy("account_id")
         .agg(
-            F.count(F.lit(1)).alias("records"),
-            F.min_by(pair, seq).alias("_stored"),
-            F.count(F.when(F.col("prior_exists") & differs, 1)).alias("changed"),
-            F.countDistinct("active_card", "available_limit").alias("distinct_pairs"),
+            F.sum("n").alias("records"),
+            F.min_by("pair", "first").alias("stored"),
+            (F.sum("n") - F.min_by("n", "first")).alias("changed"),
+            F.count(F.lit(1)).alias("distinct_pairs"),
         )
         .where(F.col("records") >= 2)
         .select(
             "account_id",
             "records",
-            F.col("_stored.active_card").alias("stored_active_card"),
-            F.col("_stored.available_limit").alias("stored_available_limit"),
+            F.col("stored.active_card").alias("stored_active_card"),
+            F.col("stored.available_limit").alias("stored_available_limit"),
             "changed",
             "distinct_pairs",
         )
@@ -353,11 +361,11 @@ def inactive_card_attempts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def merchant_name_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merchant texts that differ only in case or white space."""
-    judged = _judged(spark, sf_dir)
+    messages = _messages(spark, sf_dir)
     trimmed = F.regexp_replace("merchant", r"(?U)^\s+|\s+$", "")
     normalized = F.lower(F.regexp_replace(trimmed, r"(?U)\s+", " "))
     return (
-        judged.where(F.col("has_txn") & F.col("merchant").isNotNull())
+        messages.where(F.col("has_txn") & F.col("merchant").isNotNull())
         .groupBy(normalized.alias("normalized"))
         .agg(
             F.sort_array(F.collect_set("merchant")).alias("variants"),
@@ -465,9 +473,9 @@ def approx_distinct_keys_per_code(spark: SparkSession, sf_dir: str) -> DataFrame
 
 def approx_distinct_merchants_per_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct merchants per day of transaction time (relative error about 1%)."""
-    judged = _judged(spark, sf_dir)
+    messages = _messages(spark, sf_dir)
     return (
-        judged.where(F.col("has_txn") & F.col("merchant").isNotNull())
+        messages.where(F.col("has_txn") & F.col("merchant").isNotNull())
         .groupBy(utc_date("time").alias("txn_date"))
         .agg(F.approx_count_distinct("merchant", 0.01).cast("double").alias("merchants"))
     )

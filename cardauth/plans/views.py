@@ -23,13 +23,13 @@ def _raw(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def account_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The account record each event's key had stored before it arrived."""
-    ctx = input_context(_raw(spark, sf_dir))
+    ctx = input_context(_raw(spark, sf_dir), window=False)
     return ctx.select(*_ID, "prior_exists", "prior_active_card", "prior_available_limit")
 
 
 def previous_transaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The transaction each event's key saw last before it, accepted or not."""
-    ctx = input_context(_raw(spark, sf_dir))
+    ctx = input_context(_raw(spark, sf_dir), window=False)
     return ctx.select(
         *_ID,
         "prev_transaction_id",
@@ -46,8 +46,10 @@ def anchored_window(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ctx.select(*_ID, "window_start", "window_count")
 
 
-def _single_rule(spark: SparkSession, sf_dir: str, rule: R.Rule) -> DataFrame:
-    ctx = input_context(_raw(spark, sf_dir))
+def _single_rule(
+    spark: SparkSession, sf_dir: str, rule: R.Rule, window: bool = False
+) -> DataFrame:
+    ctx = input_context(_raw(spark, sf_dir), window=window)
     return ctx.where(rule.condition).select(*_ID, F.lit(rule.code).alias("code"))
 
 
@@ -73,7 +75,7 @@ def rule_insufficient_limit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rule_high_frequency_small_interval(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fourth or later transactions of one anchored 120-second window."""
-    return _single_rule(spark, sf_dir, R.high_frequency_small_interval())
+    return _single_rule(spark, sf_dir, R.high_frequency_small_interval(), window=True)
 
 
 def rule_doubled_transaction(spark: SparkSession, sf_dir: str) -> DataFrame:
