@@ -15,6 +15,7 @@ import os
 import zlib
 from array import array
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,46 @@ END_ID = 1
 #: The shortest document of a three-document pattern has a length that is a multiple of this.
 PATTERN_GRAIN = 8
 FIT_STEPS = 150
-#: Bytes of encoded words that a task remembers before it starts afresh.
-CACHE_BYTES = 64 << 20
+#: Bytes of encoded words that a worker process remembers before it starts afresh.
+CACHE_BYTES = 128 << 20
+#: Marks after a word's last letter; the tokenizer encodes them apart from the letters.
+END_MARKS = b".,;:!?#%"
 #: Pieces that are numbered together in one group.
 RANK_GROUP = 100_000
 
 
+class WordIds(dict):
+    """Token ids of words, as bytes; a word is encoded when it is first looked up."""
+
+    def __init__(self, definition: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.encode = Tokenizer.from_str(definition).encode_batch_fast
+        self.held = 0
+
+    def __missing__(self, word: bytes) -> bytes:
+        letters = word.rstrip(END_MARKS)
+        if letters != word and letters.decode()[-1:].lower().isalpha():
+            ids = self[letters] + self[word[len(letters) :]]
+        else:
+            ids = array("I", self.encode([word.decode()], add_special_tokens=False)[0].ids).tobytes()
+        self[word] = ids
+        self.held += len(word) + len(ids) + 100
+        return ids
+
+    def stay_small(self) -> None:
+        if self.held > CACHE_BYTES:
+            self.clear()
+            self.held = 0
+
+
+@lru_cache(maxsize=1)
+def word_ids(definition: str) -> WordIds:
+    """The words encoded so far, shared by all tasks of one worker process."""
+    return WordIds(definition)
+
+
 def tokenize(
     docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = False
 ) -> DataFrame:
@@ -50,29 +85,16 @@ def tokenize(
     definition_of = docs.sparkSession.sparkContext.broadcast(definition)
 
     def make():
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        encoder = Tokenizer.from_str(definition_of.value)
-        known: dict[bytes, bytes] = {}
-        held = 0
+        known = word_ids(definition_of.value)
         end = np.array([END_ID], "<u4").tobytes()
 
         def work(batch: pa.RecordBatch) -> dict:
-            nonlocal held
+            known.stay_small()
             # fewer different words; only the names of special tokens must keep their case
             texts = [
                 (text if b"<|" in text else text.lower()).split()
                 for text in batch.column("text").to_pylist()
             ]
-            if held > CACHE_BYTES:
-                known.clear()
-                held = 0
-            new = list({word for words in texts for word in words}.difference(known))
-            coded = encoder.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            for word, code in zip(new, coded, strict=True):
-                known[word] = ids = array("I", code.ids).tobytes()
-                held += len(word) + len(ids) + 100
             out = defaultdict(list)
             for doc_id, words in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
                 ids = b"".join(map(known.__getitem__, words)) + end

@@ -146,6 +146,17 @@ def test_packed_ids_round_trip(spark, odd):
         assert got == ids[row.start : row.start + row.length]
 
 
+def test_words_with_end_marks_get_the_ids_of_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    encoder = Tokenizer.from_file(queries.tokenizer_file())
+    with open(queries.tokenizer_file(), encoding="utf-8") as file:
+        known = packing.WordIds(file.read())
+    for word in ["a.b", "it's.", "é.", "e\u0301.", "a...!", "...", "1,2,", "ab#'s", "İ.", "ª.", "中。.", "x-.", "ß%"]:
+        ids = encoder.encode(word, add_special_tokens=False).ids
+        assert np.frombuffer(known[word.encode()], "<u4").tolist() == ids
+
+
 def test_held_out_languages(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
     got = queries.languages(spark, data_dir("sf0.01")).join(docs.select("doc_id", "lang"), "doc_id")
