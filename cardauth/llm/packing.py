@@ -12,6 +12,7 @@ documents of each length and looks up their places.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections import defaultdict
@@ -32,7 +33,10 @@ FIT_STEPS = 150
 #: Bytes of encoded words that a worker process remembers before it starts afresh.
 CACHE_BYTES = 128 << 20
 #: Marks after a word's last letter; the tokenizer encodes them apart from the letters.
-END_MARKS = b".,;:!?#%"
+END_MARKS = b".,;:!?#%*&$"
+#: Letters whose normal form is their lower case. Words of these alone go straight to the
+#: tokenizer's vocabulary, without its normalizing and splitting.
+PLAIN_LETTERS = "a-zß-öø-ÿ"
 #: Pieces that are numbered together in one group.
 RANK_GROUP = 100_000
 
@@ -43,14 +47,23 @@ class WordIds(dict):
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-
-        self.encode = Tokenizer.from_str(definition).encode_batch_fast
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        tokenizer = Tokenizer.from_str(definition)
+        self.encode = tokenizer.encode_batch_fast
+        self.split_plain = tokenizer.model.tokenize
+        self.is_plain = re.compile(f"[{PLAIN_LETTERS}]+").fullmatch
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.byte_letters = {code: as_bytes(chr(code))[0][0] for code in range(ord("ß"), ord("ÿ") + 1)}
         self.held = 0
 
     def __missing__(self, word: bytes) -> bytes:
         letters = word.rstrip(END_MARKS)
         if letters != word and letters.decode()[-1:].lower().isalpha():
             ids = self[letters] + self[word[len(letters) :]]
+        elif self.is_plain(text := word.decode().lower()):
+            parts = self.split_plain(text.translate(self.byte_letters))
+            ids = array("I", [part.id for part in parts]).tobytes()
         else:
             ids = array("I", self.encode([word.decode()], add_special_tokens=False)[0].ids).tobytes()
         self[word] = ids
@@ -74,9 +87,9 @@ def tokenize(
 ) -> DataFrame:
     """Token pieces of at most ``capacity`` ids: doc_id, piece, start, length, ids_crc32.
 
-    ``tokenizer`` is the path of a tokenizer file that lower-cases texts and drops
-    white space, so a text's ids are those of its words in lower case. Each document ends with ``END_ID``; only
-    longer ones are cut. Null and empty texts give one piece that holds just the
+    ``tokenizer`` is the path of a byte-level tokenizer file that lower-cases texts,
+    drops white space and splits letters from marks, so a text's ids are those of its
+    words in lower case. Each document ends with ``END_ID``; only longer ones are cut. Null and empty texts give one piece that holds just the
     end id. A row with a null id keeps it, and repeated rows are packed each on
     their own. ``with_ids`` adds the ids themselves.
     """
