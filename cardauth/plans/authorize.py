@@ -43,9 +43,11 @@ def _chunk_for(order: Sequence[str], chunk_span: int) -> Column:
     return F.floor(F.col(order[0]) / F.lit(chunk_span)).cast("long")
 
 
-def input_events(raw: DataFrame, honor_account_id: bool = True) -> DataFrame:
+def input_events(
+    raw: DataFrame, honor_account_id: bool = True, keep: Sequence[str] = ()
+) -> DataFrame:
     """Valid messages as flat, defaulted, keyed events (copies not yet removed)."""
-    flat = flatten_envelopes(raw, *_PASSTHROUGH)
+    flat = flatten_envelopes(raw, *_PASSTHROUGH, *keep)
     valid = flat.where(envelope_problem().isNull())
     return key_events(fill_defaults(valid), honor_account_id)
 
@@ -70,16 +72,20 @@ def input_context(
     chunk_span: int = CHUNK_SPAN,
     only_keys: DataFrame | None = None,
     window: bool = True,
+    order: Sequence[str] | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Every distinct valid message with its key's state before it.
 
     ``only_keys`` (a frame with ``account_id``) restricts the job to those
     keys before any history is computed; a key's history depends only on its
     own events, so the restriction changes no verdict. ``window`` says whether
-    the anchored window is part of that state.
+    the anchored window is part of that state. ``order`` is the order of a key's
+    messages, if not the usual one. ``keep`` names further columns of ``raw``
+    that stay with the events.
     """
-    order = INPUT_ORDER if honor_account_id else PARTITION_ORDER
-    events = input_events(raw, honor_account_id)
+    order = order or (INPUT_ORDER if honor_account_id else PARTITION_ORDER)
+    events = input_events(raw, honor_account_id, keep)
     if only_keys is not None:
         events = events.join(only_keys.select("account_id"), "account_id", "left_semi")
     return attach_history(
@@ -110,22 +116,13 @@ def judge(
     interval_s: int = DEFAULT_INTERVAL_S,
     max_txns: int = DEFAULT_MAX_TXNS,
     rules: Sequence[Rule] | None = None,
-    initial_state: DataFrame | None = None,
-    honor_account_id: bool = True,
-    hot_rows: int = HOT_ROWS,
-    chunk_span: int = CHUNK_SPAN,
-    only_keys: DataFrame | None = None,
+    **context,
 ) -> DataFrame:
-    """Context plus ``violations`` for every distinct valid message."""
-    ctx = input_context(
-        raw,
-        interval_s=interval_s,
-        initial_state=initial_state,
-        honor_account_id=honor_account_id,
-        hot_rows=hot_rows,
-        chunk_span=chunk_span,
-        only_keys=only_keys,
-    )
+    """Context plus ``violations`` for every distinct valid message.
+
+    ``context`` holds further arguments of :func:`input_context`.
+    """
+    ctx = input_context(raw, interval_s=interval_s, **context)
     rule_list = list(rules) if rules is not None else default_rules(interval_s, max_txns)
     active, limit = shown_account()
     return ctx.withColumn("violations", violations(rule_list)).withColumn(
@@ -146,9 +143,10 @@ def written_judgement(spark: SparkSession, raw: DataFrame, name: str, **kw) -> D
     return spark.read.parquet(path)
 
 
-def verdict_rows(judged: DataFrame) -> DataFrame:
-    """The verdict record: message id, key, shown account and codes."""
+def verdict_rows(judged: DataFrame, *more: str) -> DataFrame:
+    """The verdict record: columns ``more``, message id, key, shown account and codes."""
     return judged.select(
+        *more,
         "log_partition",
         "log_offset",
         "account_id",

@@ -21,6 +21,8 @@ from cardauth.plans.authorize import (
     CHUNK_SPAN,
     HOT_ROWS,
     INPUT_ORDER,
+    PARTITION_ORDER,
+    _chunk_for,
     judge,
     written_judgement,
 )
@@ -496,3 +498,74 @@ def late_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
         seconds_between("prev_time", "time").alias("behind_seconds"),
         seconds_between("ingested_at", "time").alias("ingest_lag_seconds"),
     )
+
+
+def verdicts_by_producer(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per sending gateway and violation code: rejection rate and the code's share of rejections."""
+    judged = _judged(spark, sf_dir, keep=["producer"])
+    counts = judged.groupBy("producer").agg(
+        F.count(F.lit(1)).alias("verdicts"),
+        F.count(F.when(flagged(), 1)).alias("rejected"),
+        *_code_sums(with_none=False),
+    )
+    by_code = F.create_map(*[part for code in CODES for part in (F.lit(code), F.col(code))])
+    listed = _codes(spark, sf_dir).select(F.collect_set("code")).scalar()
+    return (
+        counts.select("producer", "verdicts", "rejected", by_code.alias("counts"), F.explode(listed).alias("code"))
+        .withColumn("events", F.coalesce(F.try_element_at("counts", F.col("code")), F.lit(0)))
+        .select(
+            "producer",
+            "code",
+            "verdicts",
+            "rejected",
+            (F.col("rejected") / F.col("verdicts")).alias("rejection_rate"),
+            "events",
+            F.when(F.col("rejected") > 0, F.col("events") / F.col("rejected")).alias("code_share"),
+        )
+    )
+
+
+def overspent_accounts(
+    spark: SparkSession, sf_dir: str, hot_rows: int = HOT_ROWS, chunk_span: int = CHUNK_SPAN
+) -> DataFrame:
+    """Accounts whose approved spending exceeds their limit, and the transaction where it first did.
+
+    No rule catches them, since approved amounts never lower the limit.
+    """
+    raw = read_auth_inputs(spark, table(sf_dir, "auth_inputs"))
+    judged = written_judgement(spark, raw, "overspent_accounts")
+    approved = judged.where(F.col("has_txn") & ~flagged()).select(
+        "account_id", *PARTITION_ORDER, "time", "amount", F.col("prior_available_limit").alias("available_limit")
+    )
+    running = running_aggregates(
+        approved,
+        ["account_id"],
+        PARTITION_ORDER,
+        _chunk_for(PARTITION_ORDER, chunk_span),
+        [
+            Running("sum", F.col("amount").cast("long"), "spent"),
+            Running("count", F.col("amount"), "nth"),
+        ],
+        hot_rows=hot_rows,
+    )
+    over = F.when(F.col("spent") > F.col("available_limit"), F.struct(*PARTITION_ORDER))
+    first = F.min_by(F.struct("available_limit", *PARTITION_ORDER, "time", "spent", "nth"), over)
+    return (
+        running.groupBy("account_id")
+        .agg(
+            first.alias("first"),
+            F.count(F.lit(1)).alias("approved"),
+            F.sum(F.col("amount").cast("long")).alias("approved_total"),
+        )
+        .where(F.col("first").isNotNull())
+        .select(
+            "account_id",
+            "first.available_limit",
+            "first.log_partition",
+            "first.log_offset",
+            "first.time",
+            "first.spent",
+            (F.col("approved") - F.col("first.nth")).alias("approved_after"),
+            "approved_total",
+        )
+    )

@@ -15,6 +15,7 @@ from conftest import data_dir
 from model import KeyState, judge_sequence
 
 from cardauth.plans.authorize import authorize_from_saved_state
+from cardauth.plans.reruns import authorize_daily_runs
 from cardauth.plans.state_jobs import merge_account_state
 from cardauth.sources.inputs import read_auth_inputs, read_auth_state, table
 
@@ -27,11 +28,22 @@ def _us(ts):
     return int(ts.timestamp()) * 1_000_000 + ts.microsecond
 
 
-def _model_run(spark, folder, use_saved=True):
+def _run_dates(rows):
+    """Per message id, the latest ingestion date of its log partition so far."""
+    dates, latest = {}, {}
+    for r in sorted(rows, key=lambda r: (r.log_partition, r.log_offset)):
+        day = r.ingested_at.date()
+        latest[r.log_partition] = max(latest.get(r.log_partition, day), day)
+        dates[(r.log_partition, r.log_offset)] = latest[r.log_partition]
+    return dates
+
+
+def _model_run(spark, folder, use_saved=True, by_day=False):
     """(verdict per message id, final state per key with events, saved rows by key)."""
-    raw = read_auth_inputs(spark, table(folder, "auth_inputs"))
+    raw = read_auth_inputs(spark, table(folder, "auth_inputs")).collect()
+    dates = _run_dates(raw)
     seen, by_key = set(), {}
-    for r in raw.collect():
+    for r in raw:
         mid = (r.log_partition, r.log_offset)
         if mid in seen:
             continue
@@ -58,7 +70,8 @@ def _model_run(spark, folder, use_saved=True):
             )
             if acc is None:
                 key = ev["txn"][1]
-        by_key.setdefault(key, []).append(((r.log_offset, r.log_partition), mid, ev))
+        order = (dates[mid], *mid) if by_day else (r.log_offset, r.log_partition)
+        by_key.setdefault(key, []).append((order, mid, ev))
 
     saved = {}
     for s in read_auth_state(spark, table(folder, "auth_state")).collect():
@@ -113,6 +126,20 @@ def test_resumed_verdicts_match_the_sequential_model(spark, folder):
     assert mismatches[:5] == []
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_daily_runs_match_the_sequential_model(spark, folder):
+    sf = data_dir(folder)
+    want = _model_run(spark, sf, by_day=True)[0]
+    dates = _run_dates(read_auth_inputs(spark, table(sf, "auth_inputs")).collect())
+    rows = authorize_daily_runs(spark, sf).collect()
+    assert len(rows) == len(want) and len({r.run_date for r in rows}) > 1
+    for r in rows:
+        shown = None if r.active_card is None else (r.active_card, r.available_limit)
+        mid = (r.log_partition, r.log_offset)
+        assert (r.account_id, shown, tuple(r.violations)) == want[mid]
+        assert r.run_date == dates[mid]
+
+
 def _saved_tuple(row):
     acc, t = row.account, row.last_transaction
     return (
