@@ -21,7 +21,7 @@ FIRST_DAY = "1900-01-01"
 DAY_ROWS, DAY_COLUMNS = 365, 200
 
 MAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
-PHONE = r"(?:\+1[ .-]?)?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[.-])[2-9]\d{2}[.-]\d{4}"
+PHONE = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
 SOCIAL = r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 DATE = r"\d{4}-\d{2}-\d{2}"
@@ -120,14 +120,10 @@ def new_card(plain: Column, key: str) -> Column:
 
 
 def new_phone(plain: Column, key: str) -> Column:
-    """Area code and exchange stay between 200 and 999; a leading 1 stays."""
+    """Area code, exchange and line number may be any digits; a leading 1 stays."""
     ten = F.substring(plain, -10, 10)
-    rest = (part(ten, 4, 3) - 200) * 10_000 + part(ten, 7, 4)
-    pair = permuted(part(ten, 1, 3) - 200, rest, 800, 8_000_000, key, "phone")
-    ones = F.when(F.length(plain) > 10, "1").otherwise("")
-    return named(
-        pair, lambda p: F.concat(ones, (p["l"] + 200).cast("string"), (p["r"] + 2_000_000).cast("string"))
-    )
+    pair = permuted(part(ten, 1, 3), part(ten, 4, 7), 1000, 10_000_000, key, "phone")
+    return F.concat(F.when(F.length(plain) > 10, "1").otherwise(""), both_halves(pair, 3, 7))
 
 
 def new_social(plain: Column, key: str) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 from pathlib import Path
 
@@ -219,6 +220,17 @@ def test_pseudonyms_keep_format_and_link(spark):
     assert [k for k, c in enumerate(card) if c == " "] == [4, 9, 14] and sum(doubled) % 10 == 0
 
 
+def test_phone_numbers_with_any_area_code_and_exchange(spark):
+    # invented phone numbers
+    numbers = ["+1 (017) 555-7713", "(132) 055-1352", "100.155.0000", "+1 212-555-0100"]
+    docs = spark.createDataFrame([*enumerate(numbers)], "doc_id long, text string")
+    rows = pseudonyms.pseudonymize(docs, "key").orderBy("doc_id").collect()
+    shape = lambda text: re.sub(r"\d", "0", text.removeprefix("+1"))
+    assert [shape(r.text) for r in rows] == [shape(number) for number in numbers]
+    assert all(r.n_replaced == 1 and r.text != number for r, number in zip(rows, numbers, strict=True))
+    assert [r.text[:2] for r in rows if "+" in r.text] == ["+1", "+1"]
+
+
 def test_permutation_is_one_to_one(spark):
     number = F.col("id")
     pair = pseudonyms.permuted(F.floor(number / 7), number % 7, 11, 7, "key", "test")
