@@ -7,6 +7,10 @@ different run goes once, as a packed string, to the minimiser's bucket: equal
 windows have equal minimisers, so they meet there. The bucket sorts its windows
 and answers, per slice, which ones a smaller document has. A passage that very
 many documents share is one entry for each slice, not one for each document.
+
+A frequent pair of words can be the minimiser of very many windows. Buckets with
+more than ``MOST_WINDOWS`` are divided by the hash of the whole window: equal
+windows still meet, and no bucket outgrows the memory of a task.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ WINDOW = 13
 ANCHOR = 2
 SLICE_TEXT = 4 << 20
 BUCKET_TEXT = 8 << 20
+#: Windows in one bucket, at most; they take some 250 bytes each while they are compared.
+MOST_WINDOWS = 1 << 20
 WORDS_AT_ONCE = 1 << 16
 #: Effort of compression; what travels is several times the text.
 LEVEL = 6
@@ -74,9 +80,11 @@ class Runs:
         self.starts = np.concatenate([[0], self.ends[:-1] + 1]) if len(self.ends) else self.ends
         self.valid = np.arange(len(self.ids)) + WINDOW <= np.repeat(self.first_word + counts, counts)
         if not self.valid.any():
-            self.begin = self.end = self.lowest = np.zeros(0, np.int64)
+            self.begin = self.end = np.zeros(0, np.int64)
+            self.lowest = self.hashes = np.zeros(0, np.uint64)
             return
-        anchors = rolled(word_hashes(coded, self.starts), ANCHOR)
+        self.hashes = word_hashes(coded, self.starts)
+        anchors = rolled(self.hashes, ANCHOR)
         lowest = anchors.copy()
         for k in range(1, WINDOW - ANCHOR + 1):
             np.minimum(lowest[:-k], anchors[k:], out=lowest[:-k])
@@ -88,6 +96,28 @@ class Runs:
         self.end = np.flatnonzero(last) + 1
         self.lowest = lowest[self.begin]
 
+    def deal(self, buckets: int, parts: dict[int, int]) -> np.ndarray:
+        """The bucket of each run.
+
+        ``parts`` says into how many new buckets a large one is divided. Its
+        windows become runs of their own, dealt out by the hash of all their words.
+        """
+        bucket = (self.lowest % np.uint64(buckets)).astype(np.int64)
+        if not parts or not len(bucket):
+            return bucket
+        large, shares = np.array(sorted(parts.items()), np.int64).T
+        nth = np.minimum(np.searchsorted(large, bucket), len(large) - 1)
+        divided = large[nth] == bucket
+        sizes = np.where(divided, self.end - self.begin, 1)
+        bucket, nth, divided, begin, end, self.lowest = (
+            np.repeat(x, sizes) for x in (bucket, nth, divided, self.begin, self.end, self.lowest)
+        )
+        self.begin = begin + np.arange(len(begin)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        self.end = np.where(divided, self.begin + 1, end)
+        part = rolled(self.hashes, WINDOW)[self.begin] % shares[nth].astype(np.uint64)
+        first = buckets + np.cumsum(shares) - shares
+        return np.where(divided, first[nth] + part.astype(np.int64), bucket)
+
     def strings(self) -> list[bytes]:
         a, b = self.starts[self.begin].tolist(), self.ends[self.end + WINDOW - 2].tolist()
         return [self.text[x:y] for x, y in zip(a, b, strict=True)]
@@ -128,7 +158,25 @@ def opened(data: bytes) -> tuple[pa.Array, Runs]:
     return ids, Runs(table.column("text").to_pylist(), ids.fill_null(NO_ID).to_numpy())
 
 
-def send_runs(slices: DataFrame, buckets: int) -> DataFrame:
+def large_buckets(slices: DataFrame, buckets: int) -> dict[int, int]:
+    """Buckets with more than ``MOST_WINDOWS`` windows, and into how many parts each is divided."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(buckets, np.int64)
+        for batch in batches:
+            for data in batch.column("data").to_pylist():
+                _, runs = opened(data)
+                np.add.at(counts, runs.deal(buckets, {}), runs.end - runs.begin)
+        there = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"bucket": there, "windows": counts[there]})
+
+    counts = slices.select("data").mapInArrow(run, "bucket long, windows long")
+    large = counts.groupBy("bucket").agg(F.sum("windows").alias("windows")).where(F.col("windows") > MOST_WINDOWS)
+    # twice as many parts as needed, since they are not quite equal
+    return {row["bucket"]: 1 + 2 * row["windows"] // MOST_WINDOWS for row in large.collect()}
+
+
+def send_runs(slices: DataFrame, buckets: int, parts: dict[int, int]) -> DataFrame:
     """Rows (bucket, slice, data) with the different runs of each slice.
 
     Documents are in the order of their ids, so a run's first document is its smallest.
@@ -138,13 +186,14 @@ def send_runs(slices: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             for number, data in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 _, runs = opened(data)
+                dealt = runs.deal(buckets, parts)
                 first: dict[bytes, int] = {}
                 for k, text in enumerate(runs.strings()):
                     first.setdefault(text, k)
                 if not first:
                     continue
                 texts, entry = list(first), np.fromiter(first.values(), np.int32, len(first))
-                bucket = (runs.lowest[entry] % np.uint64(buckets)).astype(np.int64)
+                bucket = dealt[entry]
                 order = np.argsort(bucket, kind="stable")
                 edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
                 out = []
@@ -207,7 +256,7 @@ def answer(table: pa.Table) -> pa.Table:
     parts, begin = np.unique(place[found, 0], return_index=True)
     slices = table.column("slice").to_numpy()
     blobs = []
-    for a, b in zip(begin.tolist(), [*begin[1:].tolist(), len(found)], strict=True):
+    for a, b in zip(begin.tolist(), [*begin.tolist(), len(found)][1:], strict=True):
         own = found[a:b]
         rows = np.column_stack([place[own, 1], place[own, 2], smallest[own]]) if len(own) else own
         blobs.append(zstandard.compress(rows.astype(np.int64).tobytes(), 1))
@@ -242,7 +291,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     slices = saved(in_slices(docs), "document-slices")
     total = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    sent = send_runs(slices, 1 + 3 * total // BUCKET_TEXT)
+    buckets = 1 + 3 * total // BUCKET_TEXT
+    parts = large_buckets(slices, buckets)
+    sent = send_runs(slices, buckets, parts)
     answers = sent.groupBy("bucket").applyInArrow(answer, "slice long, data binary")
     answers = answers.groupBy("slice").agg(F.collect_list("data").alias("answers"))
 
@@ -250,6 +301,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for data, said in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 ids, runs = opened(data)
+                runs.deal(buckets, parts)
                 gone = removed_words(runs, said or [])
                 out: dict[str, list] = {"n_words": [], "n_removed": [], "kept": []}
                 for begin, words in zip(runs.first_word.tolist(), runs.words, strict=True):

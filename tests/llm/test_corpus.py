@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 import sys
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pytest
+import zstandard
 from conftest import data_dir
 from pyspark.sql import functions as F
 
@@ -124,6 +126,24 @@ def test_repeated_passages(spark, odd):
     assert found(got) == sorted(models.without_repeats(odd[1]), key=repr)
 
 
+def test_windows_of_a_frequent_word_pair_are_divided(spark, odd, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "MOST_WINDOWS", 500)
+    assert found(substring_dedup.remove_repeats(odd[0])) == sorted(models.without_repeats(odd[1]), key=repr)
+
+    # one pair of words in every window, and a passage that all documents share
+    filler = lambda doc, k: " ".join(f"{doc}x{k}x{j}" for j in range(9))
+    texts = [" ".join(f"of the {filler(doc, k)}" for k in range(40)) + " " + PASSAGE for doc in range(20)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    slices = substring_dedup.saved(substring_dedup.in_slices(docs), "slices")
+    parts = substring_dedup.large_buckets(slices, 1)
+    sizes = Counter()
+    for row in substring_dedup.send_runs(slices, 1, parts).collect():
+        data = zstandard.decompress(row.data)
+        runs = data[8 + 16 * int.from_bytes(data[:8], "little") :].split(b"\n")
+        sizes[row.bucket] += sum(len(run.split()) - substring_dedup.WINDOW + 1 for run in runs)
+    assert sum(sizes.values()) > 8000 and max(sizes.values()) <= 500
+
+
 def test_packing_is_gapless_and_tight(spark, odd):
     rows = queries.packed_documents(spark, data_dir("odd")).toPandas()
     rows = rows.sort_values(["sequence_id", "offset"])
