@@ -65,7 +65,7 @@ def linked_parts(text: str, strong: list[tuple[int, int, int]]) -> list[tuple[in
 
     secrets = [(*m.span(), 4) for m in RANDOM.finditer(text) if free(*m.span())]
     keys = [(*m.span(), 3) for m in IDENTIFIER.finditer(text) if free(*m.span())]
-    if not (secrets or (keys and strong)):
+    if not (secrets or strong):
         return []
     keys += [(*m.span(), 5) for m in ENDPOINT.finditer(text) if free(*m.span())]
     borders = [m.start() for m in SCOPE.finditer(text)]

@@ -121,6 +121,13 @@ def test_weak_parts_count_only_together():
     assert kinds(f"{key} {'far ' * 60}{secret}") == []
 
 
+def test_endpoint_beside_a_password():
+    # invented credentials
+    text = "https://db.example.net/v1 password = hunter2hunter2"
+    assert secrets.scan(text) == [(0, 5, 25), (26, 0, len(text))]
+    assert secrets.scan(text[:25]) == []
+
+
 def test_repeated_passages(spark, odd):
     got = substring_dedup.remove_repeats(odd[0])
     assert found(got) == sorted(models.without_repeats(odd[1]), key=repr)
