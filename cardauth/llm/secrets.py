@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,10 +31,10 @@ MIN_ASSIGNED, MIN_ACCESS = 12, 18
 #: Weak parts: an identifier, a random-looking string, the place that they open.
 IDENTIFIER = re.compile(r"\b(?=[A-Z]*\d)(?=\d*[A-Z])[A-Z0-9]{16,32}\b", re.ASCII)
 RANDOM = re.compile(
-    r"(?<![A-Za-z0-9+/=_-])(?=[^\s\d]*\d)(?=[^\sA-Z]*[A-Z])(?=[^\sa-z]*[a-z])[A-Za-z0-9+/_-]{20,128}={0,2}"
+    r"(?<![A-Za-z0-9+/=_-])(?=[^\s\d]*\d)(?=[^\sA-Z]*[A-Z])(?=[^\sa-z]*[a-z])[A-Za-z0-9+/_-]{20,}={0,2}"
     r"(?![A-Za-z0-9+/=_-])"
 )
-ENDPOINT = re.compile(r"\b[a-z][a-z0-9+]{1,15}://[^\s\"'<>]{4,200}", re.ASCII)
+ENDPOINT = re.compile(r"\b[a-z][a-z0-9+]{1,15}://[^\s\"'<>]{4,}", re.ASCII)
 SCOPE = re.compile(r"\n[\x20\t\r]*\n")
 #: Characters between two parts of one credential, at most.
 REACH = 200
@@ -67,17 +68,20 @@ def linked_parts(text: str, strong: list[tuple[int, int, int]]) -> list[tuple[in
     keys = [(*m.span(), 3) for m in IDENTIFIER.finditer(text) if free(*m.span())]
     if not (secrets or strong):
         return []
-    keys += [(*m.span(), 5) for m in ENDPOINT.finditer(text) if free(*m.span())]
+    # an endpoint may have a secret in its path or query
+    keys += [(*m.span(), 5) for m in ENDPOINT.finditer(text) if free(m.start(), m.start() + 1)]
     borders = [m.start() for m in SCOPE.finditer(text)]
 
     def near(spans: list, others: list) -> list:
         """The spans that have one of ``others`` within reach: only the nearest on each side matter."""
         others = sorted(others)
         starts = [start for start, _, _ in others]
+        # of those that start before a span, the nearest is the one that ends last
+        last = list(accumulate(others, lambda a, b: max(a, b, key=lambda span: span[1])))
         found = []
         for span in spans:
             k = bisect_left(starts, span[0])
-            for other in others[max(0, k - 1) : k + 1]:
+            for other in last[max(0, k - 1) : k] + others[k : k + 1]:
                 first, second = sorted((span, other))
                 close = second[0] - first[1] <= REACH
                 if close and bisect_left(borders, first[0]) == bisect_left(borders, second[0]):

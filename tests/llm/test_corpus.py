@@ -128,6 +128,19 @@ def test_endpoint_beside_a_password():
     assert secrets.scan(text[:25]) == []
 
 
+def test_long_parts_are_found_whole():
+    # invented credentials
+    key, token = "QX7PLM29RT4VBN81", "aB3dE5gH7jK9" * 25
+    assert secrets.scan(f"{key} {token}") == [(0, 3, 16), (17, 4, 317)]
+    url = "https://db.example.net/" + "path." * 60
+    assert secrets.scan(f"{url} password = hunter2hunter2")[0] == (0, 5, len(url))
+    # a secret at the end of the endpoint, and an identifier at its beginning
+    assert secrets.scan(f"{url}?token=hunter2hunter2")[0] == (0, 5, len(url) + 21)
+    url = f"https://{key}." + "path." * 60
+    assert (0, 5, len(url)) in secrets.scan(f"{url} {token}")
+    assert (len(url) + 1, 4, len(url) + 301) in secrets.scan(f"{url} {token}")
+
+
 def test_repeated_passages(spark, odd):
     got = substring_dedup.remove_repeats(odd[0])
     assert found(got) == sorted(models.without_repeats(odd[1]), key=repr)
