@@ -19,6 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardauth.llm.components import components
 from cardauth.llm.tables import as_bytes, keep_rows, map_rows, saved, text_key
@@ -96,7 +97,8 @@ def cells(prints: DataFrame, max_bits: int) -> DataFrame:
 def linked(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links (a, b) between nodes whose fingerprints differ in ``max_bits`` bits or fewer.
 
-    ``prints`` has one row (node, fingerprint) for each fingerprint. The links
+    ``prints`` has one row (node, fingerprint) for each fingerprint; nodes may be
+    of any type. The links
     join all that belongs together, but a crowd of similar fingerprints is
     joined by a tree, not by all its pairs.
     """
@@ -121,20 +123,25 @@ def linked(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = [np.zeros(0, np.int64)] * 3
+        rest = None
         for batch in batches:
-            now = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-            rest = [np.concatenate(pair) for pair in zip(rest, now, strict=True)]
-            done = int(np.searchsorted(rest[0], rest[0][-1])) if len(rest[0]) else 0
-            yield joined([column[:done] for column in rest])
-            rest = [column[done:] for column in rest]
-        yield joined(rest)
+            rest = batch if rest is None else pa.concat_batches([rest, batch])
+            key = rest.column("key").to_numpy()
+            done = int(np.searchsorted(key, key[-1])) if len(key) else 0
+            yield joined(rest.slice(0, done))
+            rest = rest.slice(done)
+        if rest is not None:
+            yield joined(rest)
 
-    def joined(columns: list[np.ndarray]) -> pa.RecordBatch:
-        a, b = links_in_cells(*columns, max_bits)
-        return pa.RecordBatch.from_pydict({"a": a, "b": b})
+    def joined(rows: pa.RecordBatch) -> pa.RecordBatch:
+        key, prints = (rows.column(name).to_numpy() for name in ("key", "fingerprint"))
+        a, b = links_in_cells(key, prints, np.arange(len(key)), max_bits)
+        node = rows.column("node")
+        return pa.RecordBatch.from_pydict({"a": node.take(pa.array(a)), "b": node.take(pa.array(b))})
 
-    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long")
+    kind = prints.schema["node"].dataType
+    schema = StructType().add("a", kind).add("b", kind)
+    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(run, schema)
 
 
 def links_in_cells(
@@ -180,26 +187,43 @@ def near_duplicates(
     """Rows (doc_id, text_key, fingerprint, component_id), one for each row of ``docs``.
 
     component_id is the smallest doc_id reachable over links, itself included.
-    Documents without a word have fingerprint 0 and link like any other. A row
-    with a null id takes the component of its fingerprint, or null if no row
-    with an id has that fingerprint.
+    Documents without a word have fingerprint 0 and link like any other. So do
+    rows with a null id; their component_id is null if no row with an id is in
+    their group.
     """
+    return grouped_rows(docs, shingle_words, max_bits).drop("stays")
+
+
+def grouped_rows(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """The rows of ``near_duplicates``, and whether each one ``stays`` for its group."""
     rows = saved(fingerprints(docs, shingle_words), "fingerprints")
-    nodes = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    nodes = saved(nodes.dropna(), "distinct-fingerprints")
+    nodes = rows.groupBy("fingerprint").agg(
+        F.min("doc_id").alias("node"), F.min("text_key").alias("first_key")
+    )
+    nodes = saved(nodes, "distinct-fingerprints")
+    component = F.coalesce("component", "node")
+    component_id, first = component, F.lit(False)
+    if not nodes.where("node is null").isEmpty():
+        # fingerprints that only rows without an id have are nodes too, larger than all ids
+        node = F.struct(F.isnull("node").alias("unnamed"), F.coalesce("node", "fingerprint").alias("number"))
+        nodes = nodes.withColumn("node", node)
+        component_id = F.when(~component["unnamed"], component["number"])
+        first = component["unnamed"] & (component["number"] == F.col("fingerprint"))
     # one id may stand for several fingerprints where ids repeat; these are then one group
-    grouped = components(linked(nodes, max_bits))
+    grouped = components(linked(nodes.select("fingerprint", "node"), max_bits))
     of_print = nodes.join(grouped, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
+        "fingerprint", "first_key", component_id.alias("component_id"), first.alias("first")
     )
-    columns = ["doc_id", "text_key", "fingerprint", "component_id"]
+    named = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))
+    stays = named | (F.col("first") & (F.col("text_key") == F.col("first_key")))
+    columns = ["doc_id", "text_key", "fingerprint", "component_id", stays.alias("stays")]
     return rows.join(of_print, "fingerprint", "left").select(columns)
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each group, with all its columns: the one with the smallest id.
 
-    A row without an id stays only if no row with an id is in its group.
+    A row without an id stays only if no row with an id is in its group, and
+    then for all others like it.
     """
-    stays = F.col("component_id").isNull() | (F.col("doc_id") == F.col("component_id"))
-    return keep_rows(docs, near_duplicates(docs).where(stays))
+    return keep_rows(docs, grouped_rows(docs, SHINGLE_WORDS, MAX_BITS).where("stays"))

@@ -100,6 +100,18 @@ def test_links_in_large_and_tiled_cells(spark, monkeypatch):
     assert group == want
 
 
+def test_near_copies_without_an_id(spark):
+    words = lambda name: " ".join(f"{name}{k}" for k in range(400))
+    one, two = words("a"), words("b")
+    texts = [(5, one), (None, f"{one} end"), (None, two), (None, f"{two} end"), (None, two.upper())]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    rows = simhash.near_duplicates(docs)
+    assert rows.select("fingerprint").distinct().count() == 4
+    assert sorted(str(r.component_id) for r in rows.collect()) == ["5", "5", "None", "None", "None"]
+    kept = simhash.drop_near_copies(docs).collect()
+    assert sorted((str(r.doc_id), r.text[0].lower()) for r in kept) == [("5", "a"), ("None", "b")]
+
+
 def test_quality_counts(spark, odd):
     got = queries.quality_verdicts(spark, data_dir("odd"))
     assert found(got.drop("kept")) == sorted(((i, *models.quality_counts(t)) for i, t in odd[1]), key=repr)
