@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from cardauth.llm import (
     exact_dedup,
     language_id,
+    line_dedup,
     mixture,
     packing,
     pseudonyms,
     quality,
     simhash,
     substring_dedup,
+    token_alignment,
     url_filter,
 )
 from cardauth.llm import secrets as secret_scan
@@ -37,8 +39,8 @@ URL_RULES = (
 MIX_SHARE, MIX_WEIGHTS, MIX_MOST = 1.5, (3, 1, 2), 2.0
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def mix_quotas(sizes: dict[str | None, int]) -> dict[str | None, float]:
@@ -132,3 +134,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = substring_dedup.remove_repeats(read_documents(spark, folder))
     digest = F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")
     return found.select("doc_id", "n_words", "n_removed", digest)
+
+
+def token_alignment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in each document, and how usual their links are."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return token_alignment.align_tokens(read_documents(spark, folder), *files)
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of each document many others have too, and a digest of the rest."""
+    found = line_dedup.drop_common_lines(read_documents(spark, folder))
+    digest = F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")
+    return found.select("doc_id", "n_lines", "n_dropped", digest)
