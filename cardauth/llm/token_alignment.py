@@ -16,7 +16,9 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,52 +26,54 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardauth.llm.tables import as_bytes, saved
+from cardauth.llm.tables import as_bytes, saved, slices
 
 #: Bytes of text in one slice. Longer ones name fewer pairs in all, and take more memory.
-SLICE_TEXT = 16 << 20
+SLICE_TEXT = 8 << 20
 #: Bytes of aligned words that a worker process remembers before it starts afresh.
-CACHE_BYTES = 192 << 20
-#: Longer words are aligned but not remembered.
-LONGEST_WORD = 200
-#: No token of either kind reaches over such a place: a mark or letter before a space or line feed.
+CACHE_BYTES = 96 << 20
+#: Words that are encoded together.
+WORDS_AT_ONCE = 4096
+#: A word with the white space before it. No token of either kind reaches over its ends.
 WORDS = re.compile(r"\s+\S*(?:[^\S \n]\s*\S*)*")
-ACROSS = re.compile(r"[^\s▁][ \n▁]")
+#: Nor does one reach from a letter to such a mark.
+LETTERS, MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", ".,;:!?"
+ENDS_WITH_MARK = re.compile(f".*[{LETTERS}][{MARKS}]", re.DOTALL).fullmatch
+ACROSS = re.compile(f"[^\\s▁][ \\n▁]|[{LETTERS}][{MARKS}]")
 #: Stands before each word, so that the piece tokenizer doesn't take it for a text's start.
 BEFORE = "a"
 
 
-def byte_ends(tokens: list[bytes], spans: list[tuple[int, int]]) -> list[int] | None:
-    """Where each token ends, in bytes; None if the tokens don't fit their spans.
+class Tokens(NamedTuple):
+    """The tokens of some words: ids, sizes in bytes, and how many each word has."""
 
-    A token's span is (start, end). Tokens that share a character have spans that overlap.
+    ids: np.ndarray
+    sizes: np.ndarray
+    counts: np.ndarray
+
+
+def token_sizes(starts: np.ndarray, ends: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Bytes of each token. A span that lies apart from its neighbours' tells them.
+
+    Tokens that share a character have overlapping or empty spans; for these, the
+    number of their ``own`` bytes counts.
     """
-    ends, at = [], 0
-    for k, token in enumerate(tokens):
-        at += len(token)
-        ends.append(at)
-        alone = k + 1 == len(tokens) or spans[k + 1][0] >= spans[k][1] > spans[k][0]
-        if alone and at != spans[k][1]:
-            return None
-    return ends
+    apart = ends > starts
+    apart[1:] &= ends[:-1] <= starts[1:]
+    apart[:-1] &= starts[1:] >= ends[:-1]
+    apart[1:] &= ends[:-1] > starts[:-1]  # what an empty span leaves goes to the next one's
+    return np.where(apart, ends - starts, own)
 
 
-def align(a_ids: list[int], a_ends: list[int], b_ids: list[int], b_ends: list[int]) -> tuple[str, list[int]]:
-    """Groups as text (``a1,a2|b1;a3|b2``) and the linked id pairs, as a << 32 | b.
+def align(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where tokens end, and which overlap.
 
-    Tokens are linked if their bytes overlap.
+    Returns the ends of A's and B's tokens in bytes, then for each link, in order, the
+    place of its A token and of its B token.
     """
-    i = j = first_i = first_j = 0
-    groups, links = [], []
-    while i < len(a_ids):
-        links.append(a_ids[i] << 32 | b_ids[j])
-        a_end, b_end = a_ends[i], b_ends[j]
-        i += a_end <= b_end
-        j += b_end <= a_end
-        if a_end == b_end:
-            groups.append(f"{','.join(map(str, a_ids[first_i:i]))}|{','.join(map(str, b_ids[first_j:j]))}")
-            first_i, first_j = i, j
-    return ";".join(groups), links
+    a_ends, b_ends = np.cumsum(a.sizes), np.cumsum(b.sizes)
+    ends = np.unique(np.concatenate([a_ends, b_ends]))
+    return a_ends, b_ends, np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
 
 
 def byte_letters() -> dict[str, int]:
@@ -83,10 +87,11 @@ def byte_letters() -> dict[str, int]:
 
 
 class AlignedWords(dict):
-    """Words with their white space: (counts, groups, links), aligned when first looked up.
+    """Words with the white space before them: (counts, groups, links).
 
-    ``counts`` holds the numbers of A tokens, B tokens and groups in 40 bits each of
-    one integer. None stands for a word that a tokenizer doesn't give back unchanged.
+    ``counts`` holds the numbers of A tokens, B tokens and groups in 40 bits each of one
+    integer, ``groups`` is text (``a1,a2|b1;a3|b2``), ``links`` are 64-bit integers a << 32 | b.
+    None stands for a word that a tokenizer doesn't give back unchanged.
     """
 
     def __init__(self, byte_level: str, pieces: bytes) -> None:
@@ -99,46 +104,96 @@ class AlignedWords(dict):
         self.b = sentencepiece.SentencePieceProcessor()
         self.b.LoadFromSerializedProto(pieces)
         letters = byte_letters()
-        self.a_bytes = {k: bytes(map(letters.get, token)) for token, k in self.a.get_vocab(with_added_tokens=False).items()}
+        vocabulary = self.a.get_vocab(with_added_tokens=False)
+        self.a_bytes = [b""] * (1 + max(vocabulary.values()))
+        for token, k in vocabulary.items():
+            self.a_bytes[k] = bytes(map(letters.get, token))
         self.b_bytes = []
         for k in range(self.b.vocab_size()):
             piece = self.b.id_to_piece(k)
             if ACROSS.search(piece):
                 raise ValueError(f"Piece {k} reaches over the end of a word: {piece!r}")
             self.b_bytes.append(bytes([int(piece[3:5], 16)]) if self.b.is_byte(k) else piece.replace("▁", " ").encode())
+        self.own_sizes = [np.array(list(map(len, side))) for side in (self.a_bytes, self.b_bytes)]
+        #: How each token stands in a group: with others of its kind after it, and last.
+        self.written = [f"{k}{end}" for k in range(len(self.a_bytes)) for end in ",|"]
+        self.written += [f"{k}{end}" for k in range(len(self.b_bytes)) for end in ",;"]
         self.held = 0
 
-    def __missing__(self, word: str) -> tuple[int, str, bytes] | None:
-        found = self.aligned(word)
-        if len(word) <= LONGEST_WORD:
-            self[word] = found
-            self.held += 300 + 2 * len(word) + (len(found[1]) + len(found[2]) if found else 0)
-        return found
-
-    def aligned(self, word: str) -> tuple[int, str, bytes] | None:
-        text = word.encode()
-        a = self.a.encode(word, add_special_tokens=False)
-        a_tokens, a_spans = [self.a_bytes[k] for k in a.ids], a.offsets
-        if len(text) != len(word):
-            at = np.cumsum([0, *(len(x.encode()) for x in word)]).tolist()
-            a_spans = [(at[x], at[y]) for x, y in a_spans]
-        found = self.b.encode(BEFORE + word, return_type="proto").pieces[1:]
-        b_ids = [piece.id for piece in found]
-        b_tokens = [self.b_bytes[k] for k in b_ids]
-        b_spans = [(piece.begin - len(BEFORE), piece.end - len(BEFORE)) for piece in found]
-        if b"".join(a_tokens) != text or b"".join(b_tokens) != text:
-            return None
-        a_ends, b_ends = byte_ends(a_tokens, a_spans), byte_ends(b_tokens, b_spans)
-        if a_ends is None or b_ends is None:
-            raise ValueError(f"The tokens' places don't fit their bytes: {word!r}")
-        groups, links = align(a.ids, a_ends, b_ids, b_ends)
-        counts = len(a_ends) | len(b_ends) << 40 | (groups.count(";") + 1) << 80
-        return counts, groups, np.array(links, np.int64).tobytes()
-
-    def stay_small(self) -> None:
+    def learn(self, words: set[str]) -> None:
+        """Align the words that aren't known yet."""
         if self.held > CACHE_BYTES:
             self.clear()
             self.held = 0
+        new = words - self.keys()
+        marked = [word for word in new if ENDS_WITH_MARK(word)]
+        plain = new.difference(marked).union(word[:-1] for word in marked).union(word[-1] for word in marked)
+        plain = list(plain - self.keys())
+        for k in range(0, len(plain), WORDS_AT_ONCE):
+            some = plain[k : k + WORDS_AT_ONCE]
+            self.update(zip(some, self.aligned(some), strict=True))
+        for word in marked:
+            letters, mark = self[word[:-1]], self[word[-1]]
+            self[word] = letters and (letters[0] + mark[0], f"{letters[1]};{mark[1]}", letters[2] + mark[2])
+        for word in (*plain, *marked):
+            found = self[word]
+            self.held += 300 + len(word) + (len(found[1]) + len(found[2]) if found else 0)
+
+    def encoded(self, words: list[str], sizes: np.ndarray) -> tuple[Tokens, Tokens]:
+        """Both kinds of tokens of some words; ``sizes`` are the words' bytes."""
+        a = self.a.encode_batch(words, add_special_tokens=False)
+        counts = np.array([len(one) for one in a])
+        ids = np.fromiter(chain.from_iterable(one.ids for one in a), np.int64, counts.sum())
+        spans = np.array([span for one in a for span in one.offsets], np.int64).reshape(-1, 2)
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        at = np.concatenate([[0], np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF))])
+        first = np.cumsum([0, *map(len, words)])[:-1]
+        starts, ends = at[spans + np.repeat(first, counts)[:, None]].T
+        a_tokens = Tokens(ids, token_sizes(starts, ends, self.own_sizes[0][ids]), counts)
+
+        b = [one.pieces[1:] for one in self.b.encode([BEFORE + word for word in words], return_type="proto", num_threads=1)]
+        counts = np.array([len(one) for one in b])
+        rows = np.array([(piece.id, piece.begin, piece.end) for one in b for piece in one], np.int64).reshape(-1, 3)
+        starts, ends = rows[:, 1:].T + np.repeat(np.cumsum(sizes) - sizes, counts)
+        return a_tokens, Tokens(rows[:, 0], token_sizes(starts, ends, self.own_sizes[1][rows[:, 0]]), counts)
+
+    def aligned(self, words: list[str]) -> list[tuple[int, str, bytes] | None]:
+        """(counts, groups, links) of each word."""
+        texts = [word.encode() for word in words]
+        sizes = np.array(list(map(len, texts)))
+        a, b = self.encoded(words, sizes)
+        edges = [np.cumsum([0, *side.counts]) for side in (a, b)]
+        whole = self.unchanged(texts, sizes, (a.ids, b.ids), edges)
+        if not whole.all():
+            good = iter(self.aligned([words[k] for k in np.flatnonzero(whole)]) if whole.any() else [])
+            return [next(good) if fits else None for fits in whole]
+
+        a_ends, b_ends, a_linked, b_linked = align(a, b)
+        links = (a.ids[a_linked] << 32 | b.ids[b_linked]).tobytes()
+        link_edges = 8 * np.searchsorted(a_linked, edges[0])
+        a_last, b_last = np.isin(a_ends, b_ends), np.isin(b_ends, a_ends)
+        # a group's A tokens come first, then its B tokens
+        group = np.concatenate([2 * (np.cumsum(a_last) - a_last), 2 * (np.cumsum(b_last) - b_last) + 1])
+        places = np.concatenate([2 * a.ids + a_last, 2 * (len(self.a_bytes) + b.ids) + b_last])
+        written = [self.written[k] for k in places[np.argsort(group, kind="stable")].tolist()]
+        tokens = edges[0] + edges[1]
+        groups = np.cumsum([0, *b_last])[edges[1]]
+        counts = zip(a.counts.tolist(), b.counts.tolist(), np.diff(groups).tolist(), strict=True)
+        spans = zip(*(x.tolist() for x in (tokens[:-1], tokens[1:], link_edges[:-1], link_edges[1:])), strict=True)
+        return [
+            (n_a | n_b << 40 | n_groups << 80, "".join(written[start:end])[:-1], links[first:last])
+            for (n_a, n_b, n_groups), (start, end, first, last) in zip(counts, spans, strict=True)
+        ]
+
+    def unchanged(self, texts: list[bytes], sizes: np.ndarray, ids: tuple, edges: list[np.ndarray]) -> np.ndarray:
+        """Which words both tokenizers give back as they were."""
+        fits = np.ones(len(texts), bool)
+        for own, spelled, found, edge in zip(self.own_sizes, (self.a_bytes, self.b_bytes), ids, edges, strict=True):
+            tokens = [spelled[k] for k in found.tolist()]
+            same_sizes = np.array_equal(np.diff(np.cumsum([0, *own[found]])[edge]), sizes)
+            if not same_sizes or b"".join(tokens) != b"".join(texts):
+                fits &= [b"".join(tokens[x:y]) == text for x, y, text in zip(edge[:-1], edge[1:], texts, strict=True)]
+        return fits
 
 
 @lru_cache(maxsize=1)
@@ -157,10 +212,11 @@ def aligned_slices(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
         rows: list[tuple] = []
         links: list[bytes] = []
         held = 0
-        for batch in batches:
-            for doc_id, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                known.stay_small()
-                words = WORDS.findall(" " + text.decode()) if text else []
+        for batch in chain.from_iterable(map(slices, batches)):
+            ids, texts = (column.to_pylist() for column in batch.columns)
+            split = [WORDS.findall(" " + text.decode()) if text else [] for text in texts]
+            known.learn(set().union(*split))
+            for doc_id, text, words in zip(ids, texts, split, strict=True):
                 found = [known[word] for word in words]
                 if None in found:
                     found = []
@@ -225,8 +281,8 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     unchanged, have no tokens: zeros and an empty digest. There is one row for each input row.
     Memory follows the longest text, and its longest stretch without a space or line feed.
     """
-    slices = saved(aligned_slices(docs, byte_level, pieces), "aligned-slices")
-    answers = pair_counts(slices).groupBy("slice").agg(F.collect_list(F.struct("pair", "total", "best")).alias("answers"))
+    packed = saved(aligned_slices(docs, byte_level, pieces), "aligned-slices")
+    answers = pair_counts(packed).groupBy("slice").agg(F.collect_list(F.struct("pair", "total", "best")).alias("answers"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -252,4 +308,4 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
         "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
     )
     names = [part.split()[0] for part in schema.split(", ")]
-    return slices.select("slice", "docs").join(answers, "slice", "left").select("docs", "answers").mapInArrow(run, schema)
+    return packed.select("slice", "docs").join(answers, "slice", "left").select("docs", "answers").mapInArrow(run, schema)

@@ -102,15 +102,18 @@ def alignment_model(rows: list[tuple], tokenizers) -> list[tuple]:
                 own.append((k, at, at + len(token)))
                 at += len(token)
             spans.append(own)
-        ends = sorted({e for _, _, e in spans[0]} & {e for _, _, e in spans[1]})
-        groups, links, start = [], [], 0
-        for end in ends:
-            x, y = ([t for t in side if start <= t[1] and t[2] <= end] for side in spans)
-            groups.append("|".join(",".join(str(t[0]) for t in part) for part in (x, y)))
-            links += [(p[0], q[0]) for p in x for q in y if p[1] < q[2] and q[1] < p[2]]
-            start = end
+        ends = {e for _, _, e in spans[0]} & {e for _, _, e in spans[1]}
+        groups, links = [], []
+        parts = [[], []]
+        for end in sorted(ends):
+            for part, side in zip(parts, spans, strict=True):
+                part.clear()
+                while side and side[0][2] <= end:
+                    part.append(side.pop(0))
+            groups.append("|".join(",".join(str(t[0]) for t in part) for part in parts))
+            links += [(p[0], q[0]) for p in parts[0] for q in parts[1] if p[1] < q[2] and q[1] < p[2]]
         counts.update(links)
-        found.append((doc_id, len(spans[0]), len(spans[1]), groups, links))
+        found.append((doc_id, len(sides[0]), len(sides[1]), groups, links))
     best = defaultdict(int)
     for (_, piece), n in counts.items():
         best[piece] = max(best[piece], n)
