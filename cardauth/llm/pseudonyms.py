@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-FIRST_DAY = "1900-01-01"
-#: Dates move within blocks of 365 x 200 days, nearly two centuries.
-DAY_ROWS, DAY_COLUMNS = 365, 200
+FIRST_DAY = "0001-01-01"
+#: Dates move within blocks of 101 x 709 days, nearly two centuries. 51 blocks make up the years 1 to 9999.
+DAY_ROWS, DAY_COLUMNS = 101, 709
 
 MAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 PHONE = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
@@ -33,8 +33,8 @@ PERSONAL = (
 )
 
 
-def keyed(key: str, kind: str, *parts: Column) -> Column:
-    return F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), *(p.cast("string") for p in parts)), 256)
+def keyed(key: Column, kind: str, *parts: Column) -> Column:
+    return F.sha2(F.concat_ws("|", key, F.lit(kind), *(p.cast("string") for p in parts)), 256)
 
 
 def named(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -43,7 +43,7 @@ def named(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def permuted(
-    left: Column, right: Column, rows: int, columns: int, key: str, kind: str
+    left: Column, right: Column, rows: int, columns: int, key: Column, kind: str
 ) -> Column:
     """A keyed permutation of all pairs (l, r) with l < rows and r < columns, as a struct.
 
@@ -104,7 +104,7 @@ def both_halves(pair: Column, left_size: int, right_size: int) -> Column:
     )
 
 
-def new_card(plain: Column, key: str) -> Column:
+def new_card(plain: Column, key: Column) -> Column:
     """All digits but the last are permuted; the last is the new check digit."""
     size = F.length(plain) - 1
     options = F.lit(None)
@@ -119,14 +119,14 @@ def new_card(plain: Column, key: str) -> Column:
     )
 
 
-def new_phone(plain: Column, key: str) -> Column:
+def new_phone(plain: Column, key: Column) -> Column:
     """Area code, exchange and line number may be any digits; a leading 1 stays."""
     ten = F.substring(plain, -10, 10)
     pair = permuted(part(ten, 1, 3), part(ten, 4, 7), 1000, 10_000_000, key, "phone")
     return F.concat(F.when(F.length(plain) > 10, "1").otherwise(""), both_halves(pair, 3, 7))
 
 
-def new_social(plain: Column, key: str) -> Column:
+def new_social(plain: Column, key: Column) -> Column:
     """Areas 001 to 899 without 666, groups 01 to 99, serials 0001 to 9999."""
     area = part(plain, 1, 3)
     area = area - F.when(area > 666, 2).otherwise(1)
@@ -141,14 +141,14 @@ def new_social(plain: Column, key: str) -> Column:
     )
 
 
-def new_address(value: Column, key: str) -> Column:
+def new_address(value: Column, key: Column) -> Column:
     parts = F.transform(F.split(value, r"\."), lambda x: x.cast("long"))
     pair = permuted(parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], 1 << 16, 1 << 16, key, "address")
     halves = lambda x: [F.floor(x / 256).cast("string"), (x % 256).cast("string")]
     return named(pair, lambda p: F.concat_ws(".", *halves(p["l"]), *halves(p["r"])))
 
 
-def new_date(value: Column, key: str) -> Column:
+def new_date(value: Column, key: Column) -> Column:
     first, size = F.lit(FIRST_DAY).cast("date"), DAY_ROWS * DAY_COLUMNS
     day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), first)
     inside = F.pmod(day, F.lit(size))
@@ -157,7 +157,7 @@ def new_date(value: Column, key: str) -> Column:
     return F.date_format(F.date_add(first, moved), "yyyy-MM-dd")
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one match of ``PERSONAL``; the value itself if it isn't valid."""
     plain = F.regexp_replace(value, r"\D", "")
     is_kind = lambda pattern: F.rlike(value, F.lit(f"^(?:{pattern})$"))
@@ -174,19 +174,25 @@ def pseudonym(value: Column, key: str) -> Column:
     )
 
 
-def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
+def pseudonymize(docs: DataFrame, key: str | DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and the column ``n_replaced``.
 
-    ``key`` must stay secret and the same wherever values shall stay linked. All
+    ``key`` must stay secret and the same wherever values shall stay linked. It may be a
+    DataFrame of one row and column, such as a protected file. The query plan, and with it
+    Spark's event log, names where the key comes from but not the key. All
     other columns and rows stay as they are; a null text stays null and has 0.
     An ``n_replaced`` that ``docs`` has already is replaced.
     """
-    found = F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0))
-    new = F.transform(found, lambda value: pseudonym(value, key))
-    rows = docs.withColumns({"_found": found, "_new": new})
+    if isinstance(key, str):
+        key = docs.sparkSession.createDataFrame([(key,)], "key string")
+    longest = max(map(len, docs.columns))
+    held, found, new = (f"{name}{'_' * longest}" for name in ("key", "found", "new"))  # no column has such a name
+    rows = docs.withColumn(held, key.scalar())
+    rows = rows.withColumn(found, F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0)))
+    rows = rows.withColumn(new, F.transform(found, lambda value: pseudonym(value, F.col(held))))
     changed = F.aggregate(
-        F.zip_with("_found", "_new", lambda a, b: (a != b).cast("long")), F.lit(0).cast("long"), lambda n, x: n + x
+        F.zip_with(found, new, lambda a, b: (a != b).cast("long")), F.lit(0).cast("long"), lambda n, x: n + x
     )
-    text = F.when(F.size("_found") > 0, woven(F.split("text", PERSONAL), F.col("_new"))).otherwise(F.col("text"))
+    text = F.when(F.size(found) > 0, woven(F.split("text", PERSONAL), F.col(new))).otherwise(F.col("text"))
     rows = rows.withColumns({"text": text, "n_replaced": F.coalesce(changed, F.lit(0))})
-    return rows.drop("_found", "_new")
+    return rows.drop(held, found, new)

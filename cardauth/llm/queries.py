@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import os
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,10 +56,11 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data replaced by linkable pseudonyms.
 
-    The key is read from the setting cardauth.pseudonyms.key; without it, each
-    session uses its application id, so pseudonyms link within one run only.
+    The key is the first line of the file that the setting cardauth.pseudonyms.key_file
+    names. Without it, each call takes a random key, so pseudonyms link within one run only.
     """
-    key = spark.conf.get("cardauth.pseudonyms.key", None) or spark.sparkContext.applicationId
+    path = spark.conf.get("cardauth.pseudonyms.key_file", None)
+    key = spark.read.text(path).limit(1) if path else token_hex(32)
     docs = read_documents(spark, folder).select("doc_id", "text")
     return pseudonyms.pseudonymize(docs, key)
 

@@ -30,9 +30,12 @@ MIN_ASSIGNED, MIN_ACCESS = 12, 18
 
 #: Weak parts: an identifier, a random-looking string, the place that they open.
 IDENTIFIER = re.compile(r"\b(?=[A-Z]*\d)(?=\d*[A-Z])[A-Z0-9]{16,32}\b", re.ASCII)
+_TOKEN = "A-Za-z0-9+/_-"
+#: All conditions look at the string itself, so a long text without spaces is read once.
 RANDOM = re.compile(
-    r"(?<![A-Za-z0-9+/=_-])(?=[^\s\d]*\d)(?=[^\sA-Z]*[A-Z])(?=[^\sa-z]*[a-z])[A-Za-z0-9+/_-]{20,}={0,2}"
-    r"(?![A-Za-z0-9+/=_-])"
+    rf"(?<![A-Za-z0-9+/=_-])(?=[{_TOKEN}]{{20}})(?=[A-Za-z+/_-]*\d)(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])"
+    rf"[{_TOKEN}]{{20,}}={{0,2}}(?![A-Za-z0-9+/=_-])",
+    re.ASCII,
 )
 ENDPOINT = re.compile(r"\b[a-z][a-z0-9+]{1,15}://[^\s\"'<>]{4,}", re.ASCII)
 SCOPE = re.compile(r"\n[\x20\t\r]*\n")

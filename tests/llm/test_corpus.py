@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 import sys
+import time
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -285,7 +287,7 @@ def test_phone_numbers_with_any_area_code_and_exchange(spark):
 
 def test_permutation_is_one_to_one(spark):
     number = F.col("id")
-    pair = pseudonyms.permuted(F.floor(number / 7), number % 7, 11, 7, "key", "test")
+    pair = pseudonyms.permuted(F.floor(number / 7), number % 7, 11, 7, F.lit("key"), "test")
     rows = spark.range(77).select((pair["l"] * 7 + pair["r"]).alias("to"))
     assert sorted(r.to for r in rows.collect()) == list(range(77))
 
@@ -319,3 +321,29 @@ def test_edge_rows(spark, edge):
     if count:
         stay = sorted(str(row.doc_id) for row in kept["exact"].collect())
         assert stay == ["1", "3", "6", "7", "None"]  # the longest text, then the smallest id
+
+
+def test_first_and_last_dates_stay_valid(spark):
+    docs = spark.createDataFrame([(1, "0001-01-01 9999-12-31 2024-02-29", "a", "b")], "doc_id long, text string, found string, _new string")
+    for key in map(str, range(12)):
+        row = pseudonyms.pseudonymize(docs, key).first()
+        first, last, plain = map(date.fromisoformat, row.text.split())
+        assert first.year < 200 and last.year > 9800 and 1900 < plain.year < 2200
+        assert (row.found, row._new) == ("a", "b")
+
+
+def test_plans_do_not_show_the_key(spark, tmp_path):
+    (tmp_path / "key").write_text("invented-key\n")
+    docs = spark.createDataFrame([(1, "call 212-555-0147")], "doc_id long, text string")
+    texts = set()
+    for key in ("invented-key", spark.read.text(str(tmp_path / "key"))):
+        rows = pseudonyms.pseudonymize(docs, key)
+        texts.add(rows.first().text)
+        assert "invented-key" not in rows._jdf.queryExecution().toString()
+    assert len(texts) == 1 and texts != {"call 212-555-0147"}
+
+
+def test_long_texts_without_spaces_are_scanned_once():
+    start = time.process_time()
+    assert secrets.scan("\u6f22" * 1_000_000) == secrets.scan("aB3" * 300_000 + "~" * 300_000 + "x=y" * 100_000) == []
+    assert time.process_time() - start < 20
