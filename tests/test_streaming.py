@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import time
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -23,6 +24,7 @@ from cardauth.plans import authorize, json_log, state_jobs
 from cardauth.sources.inputs import read_auth_inputs, table
 from cardauth.sources.lines import read_auth_lines
 from cardauth.streaming import jobs as S
+from cardauth.streaming.batches import StateTable, start_batch_authorizer
 from cardauth.streaming.io import run_to_end, stream_table
 
 N_FILES = 4
@@ -236,3 +238,43 @@ def test_hours_are_utc_in_any_session_time_zone(spark, tmp_path):
         assert got.selectExpr("unix_seconds(ingest_hour) % 3600").first()[0] == 0
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+SEGMENTS = "log_partition int, log_offset long, ingested_at timestamp, producer string, account struct<account_id string, active_card boolean, available_limit int>, transaction struct<transaction_id string, account_id string, merchant string, amount int, time timestamp>"
+
+
+def _charges(spark, places, account=None):
+    """Made-up messages of one account at the given (log partition, offset)."""
+    time_of = lambda k: datetime(2024, 3, 4, 10, k // 60 % 60, k % 60)
+    rows = [(p, o, time_of(o), "g", account, (None, "a", f"m{o % 3}", 5, time_of(7 * o))) for p, o in places]
+    return spark.createDataFrame(rows, SEGMENTS)
+
+
+def test_equal_offsets_of_two_partitions_are_two_messages(spark, tmp_path):
+    files = [[(2, 5), (2, 6)], [(1, 5), (2, 6), (1, 7)], [(1, 5), (2, 5), (1, 8)]]
+    _write_in_order([_charges(spark, places) for places in files], tmp_path / "log")
+    source = stream_table(spark, str(tmp_path / "log"), _charges(spark, []).schema, max_files_per_trigger=1)
+    run_to_end(*S.start_message_authorizer(source, str(tmp_path / "out")))
+    got = spark.read.parquet(str(tmp_path / "out/verdicts")).select("log_partition", "log_offset").collect()
+    assert sorted(map(tuple, got)) == [(1, 5), (1, 7), (1, 8), (2, 5), (2, 6)]
+
+
+def test_busy_account_is_divided_and_survives_restarts(spark, tmp_path):
+    log = _charges(spark, [(3, o) for o in range(240)])
+    others = read_auth_inputs(spark, table(data_dir("sf0.001"), "auth_inputs")).where("log_offset < 60")
+    log = log.unionByName(others.dropDuplicates(["log_partition", "log_offset"]).where("log_partition != 3"))
+    parts = [log.where(f"log_offset >= {a} and log_offset < {b}") for a, b in ((0, 15), (15, 30), (30, 45), (45, 240))]
+    _write_in_order(parts, tmp_path / "log")
+    out = str(tmp_path / "out")
+    run_with_restart(
+        spark, tmp_path / "log", log.schema, start_batch_authorizer, out, tmp_path / "in",
+        busy_rows=20, offset_span=10, merge_every=3,
+    )
+    assert _rows(spark.read.parquet(f"{out}/verdicts"), VERDICT) == _rows(
+        authorize.verdict_rows(authorize.judge(log, order=authorize.PARTITION_ORDER)), VERDICT
+    )
+    batches = spark.read.parquet(f"{out}/batches").orderBy("batch_id").collect()
+    assert batches[-1].busiest_account == 195 and all(b.seconds > 0 for b in batches)
+    want = state_jobs.state_after(authorize.input_context(log, order=authorize.PARTITION_ORDER), order=authorize.PARTITION_ORDER)
+    got = StateTable(spark, f"{out}/state", merge_every=3).after(3)
+    assert _rows(got, want.columns) == _rows(want, want.columns)
