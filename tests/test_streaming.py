@@ -21,8 +21,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cardauth.plans import authorize, json_log, state_jobs
+from cardauth.sources import named_files
 from cardauth.sources.inputs import read_auth_inputs, table
-from cardauth.sources.lines import read_auth_lines
+from cardauth.sources.lines import read_auth_lines, read_log_files, stream_log_files
 from cardauth.streaming import jobs as S
 from cardauth.streaming.batches import StateTable, start_batch_authorizer
 from cardauth.streaming.io import run_to_end, stream_table
@@ -278,3 +279,37 @@ def test_busy_account_is_divided_and_survives_restarts(spark, tmp_path):
     want = state_jobs.state_after(authorize.input_context(log, order=authorize.PARTITION_ORDER), order=authorize.PARTITION_ORDER)
     got = StateTable(spark, f"{out}/state", merge_every=3).after(3)
     assert _rows(got, want.columns) == _rows(want, want.columns)
+
+
+def test_text_files_are_judged_in_name_order(spark, tmp_path, monkeypatch):
+    """Later names have earlier modification times; the stream stops and restarts between files."""
+    monkeypatch.setattr(named_files, "CHUNK_BYTES", 1000)
+    lines = read_auth_lines(spark, table(data_dir("sf0.001"), "auth_lines")).orderBy("log_file", "line_no").collect()
+    texts = {}
+    for row in lines:
+        texts.setdefault(row.log_file, []).append(row.line)
+    folder, out = tmp_path / "in", str(tmp_path / "out")
+    folder.mkdir()
+    names = sorted(texts)
+    rounds = [names[:1], names[1:2], names[2:]]
+    for k, arrived in enumerate(rounds):
+        for n, name in enumerate(arrived):
+            (folder / name).write_bytes("\r\n".join(texts[name]).encode() + b"\n" * (n % 2))
+            os.utime(folder / name, (1e9 - 1000 * k - n,) * 2)
+        run_to_end(*S.start_line_authorizer(stream_log_files(spark, str(folder)), out))
+    cols = list(S.LINE_VERDICT_COLUMNS)
+    got = _rows(spark.read.parquet(f"{out}/verdicts"), cols)
+    assert got == _rows(json_log.judge_lines(read_log_files(spark, str(folder))), cols) and got
+
+
+def test_names_that_come_late_are_read_once(tmp_path, monkeypatch):
+    monkeypatch.setattr(named_files, "RECENT_FILES", 3)
+    reader, at, seen = named_files.NamedFilesReader(str(tmp_path)), None, []
+    at = reader.initialOffset()
+    for arrived in (["b", "d", "f", "h", "j"], ["g", "_tmp"], [], ["k", "l", "m", "n", "e"]):
+        for name in arrived:
+            (tmp_path / name).write_text("x")
+        end = reader.latestOffset()
+        seen.append([file.name for file in reader.partitions(at, end)])
+        at = end
+    assert seen == [["b", "d", "f", "h", "j"], ["g"], [], ["k", "l", "m", "n"]]
