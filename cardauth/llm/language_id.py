@@ -8,7 +8,6 @@ scored against it in numpy.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,6 @@ MAX_LANGUAGES = 500
 UNKNOWN = "und"
 #: Odd factors that mix the characters of an n-gram, one for each place.
 FACTORS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
-LETTER = re.compile(r"[^\W\d_]")
 CHARS_AT_ONCE = 1 << 20
 
 
@@ -31,7 +29,7 @@ def hashed(texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Buckets of all n-grams of one to three characters, lower-cased.
 
     Yields the first text's number, the buckets (n-grams by length, in rows) and
-    where each text starts. Spaces around each text keep n-grams from reaching
+    where each text starts. A very long text comes in several pieces. Spaces around each text keep n-grams from reaching
     into the next one.
     """
     first = 0
@@ -41,17 +39,20 @@ def hashed(texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
             size += len(texts[end])
             end += 1
         parts = [f"  {text.lower()} " for text in texts[first:end]]
-        codes = np.frombuffer(("".join(parts) + "  ").encode("utf-32-le"), "<u4")
-        mixed = codes * np.uint32(FACTORS[0])
-        rows = [mixed]
-        for n in (1, 2):
-            mixed = mixed.copy()
-            mixed[:-n] += codes[n:] * np.uint32(FACTORS[n])
-            mixed ^= mixed >> np.uint32(15)
-            rows.append(mixed * np.uint32(FACTORS[2 - n]))
-        buckets = np.stack(rows)[:, :-2] >> np.uint32(32 - (BUCKETS - 1).bit_length())
+        joined = "".join(parts) + "  "
         starts = np.cumsum([0, *map(len, parts[:-1])])
-        yield first, buckets, starts
+        step = CHARS_AT_ONCE if len(parts) == 1 else len(joined)
+        for at in range(0, len(joined) - 2, step):
+            codes = np.frombuffer(joined[at : at + step + 2].encode("utf-32-le"), "<u4")
+            mixed = codes * np.uint32(FACTORS[0])
+            rows = [mixed]
+            for n in (1, 2):
+                mixed = mixed.copy()
+                mixed[:-n] += codes[n:] * np.uint32(FACTORS[n])
+                mixed ^= mixed >> np.uint32(15)
+                rows.append(mixed * np.uint32(FACTORS[2 - n]))
+            buckets = np.stack(rows)[:, :-2] >> np.uint32(32 - (BUCKETS - 1).bit_length())
+            yield first, buckets, starts
         first = end
 
 
@@ -106,10 +107,10 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], *keep: str) -
             score = np.zeros((len(texts), max(len(names), 1)))
             for first, buckets, starts in hashed(texts) if names else ():
                 terms = table[buckets[0]] + table[buckets[1]] + table[buckets[2]]
-                score[first : first + len(starts)] = np.add.reduceat(terms, starts, 0, np.float64)
+                score[first : first + len(starts)] += np.add.reduceat(terms, starts, 0, np.float64)
             best = score.argmax(1)
             odds = np.exp(score - score.max(1, keepdims=True)).sum(1)
-            known = [bool(names and LETTER.search(text)) for text in texts]
+            known = [bool(names) and any(map(str.isalpha, text)) for text in texts]
             return {name: batch.column(name) for name in keep} | {
                 "lang_pred": [names[k] if ok else UNKNOWN for k, ok in zip(best, known)],
                 "score": np.where(known, 1 / odds, 0.0),

@@ -141,13 +141,17 @@ def pattern_of(members: Column) -> Column:
 
 @dataclass
 class Mix:
-    """What to take: ``cuts`` by pattern, and the words of each source and its quota."""
+    """What to take: ``cuts`` by pattern, and the words of each source and its quota.
+
+    ``written`` has each pattern as Spark writes it.
+    """
 
     sized: DataFrame
     cuts: DataFrame
     sizes: dict[str | None, int]
     quotas: dict[str | None, float]
     repeats: int
+    written: dict[tuple, str]
 
 
 def plan_mix(
@@ -170,10 +174,9 @@ def plan_mix(
         "doc_id", "text", pattern_of(members).alias("pattern"), seeded_order(seed).alias("order")
     )
     sized = saved(word_count(rows, "doc_id", "pattern", "order"), "document-sizes")
-    supply = {
-        tuple(json.loads(pattern)): words
-        for pattern, words in sized.groupBy("pattern").agg(F.sum("size")).take(MAX_PATTERNS + 1)
-    }
+    found = sized.groupBy("pattern").agg(F.sum("size")).take(MAX_PATTERNS + 1)
+    supply = {tuple(json.loads(pattern)): words for pattern, words in found}
+    written = {tuple(json.loads(pattern)): pattern for pattern, _ in found}
     if len(supply) > MAX_PATTERNS:
         raise ValueError(f"more than {MAX_PATTERNS} combinations of sources")
     sizes: dict[str | None, int] = defaultdict(int)
@@ -189,12 +192,11 @@ def plan_mix(
         end = 0
         for nth, source in enumerate(given):
             end += flow[pattern, source]
-            name = json.dumps(pattern, ensure_ascii=False, separators=(",", ":"))
             last = nth == len(given) - 1
-            ends.append((name, nth, source, end // words, end % words, last))
+            ends.append((written[pattern], nth, source, end // words, end % words, last))
     schema = "pattern string, nth int, source string, pass long, words long, last boolean"
     cuts = saved(cut_orders(sized, spark.createDataFrame(ends, schema)), "mixture-cuts")
-    return Mix(sized, cuts, dict(sizes), quotas, repeats)
+    return Mix(sized, cuts, dict(sizes), quotas, repeats, written)
 
 
 def taken(mix: Mix, rows: DataFrame) -> DataFrame:

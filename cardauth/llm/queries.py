@@ -5,7 +5,6 @@ Each function takes (spark, folder of parquet tables) and returns a DataFrame.
 
 from __future__ import annotations
 
-import json
 import os
 from secrets import token_hex
 
@@ -102,7 +101,7 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder)
     mix = mixture.plan_mix(docs, F.array("source"), mix_quotas)
     goals = spark.createDataFrame(
-        [(json.dumps([name], ensure_ascii=False), size, float(mix.quotas[name])) for name, size in mix.sizes.items()],
+        [(mix.written[name,], size, float(mix.quotas[name])) for name, size in mix.sizes.items()],
         "pattern string, source_size long, target double",
     )
     words = (F.col("size") * F.size("taken")).alias("taken")

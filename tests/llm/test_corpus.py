@@ -347,3 +347,24 @@ def test_long_texts_without_spaces_are_scanned_once():
     start = time.process_time()
     assert secrets.scan("\u6f22" * 1_000_000) == secrets.scan("aB3" * 300_000 + "~" * 300_000 + "x=y" * 100_000) == []
     assert time.process_time() - start < 20
+
+
+def test_symbols_are_no_letters_and_long_texts_come_in_pieces(spark, monkeypatch):
+    rows = [(1, "the cat and the dog", "en"), (2, "der hund und die katze", "de"), (3, "\u00b2\u00bd\u2460 12 \u20ac", None), (4, "und die katze " * 500, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train(docs)
+    got = {r.doc_id: r.lang_pred for r in language_id.identify(docs, model, "doc_id").collect()}
+    assert got == {1: "en", 2: "de", 3: "und", 4: "de"}
+    whole = [np.concatenate([b for _, b, _ in language_id.hashed([rows[3][1]])], 1)]
+    monkeypatch.setattr(language_id, "CHARS_AT_ONCE", 1000)
+    pieces = list(language_id.hashed([rows[3][1]]))
+    assert len(pieces) == 8 and np.array_equal(np.concatenate([b for _, b, _ in pieces], 1), whole[0])
+
+
+def test_sources_may_have_any_name(spark, tmp_path):
+    names = ["a\x0bb", 'q"\\/', "\u00e9\u2028", None, "\x7f"]
+    rows = [(k, "five words in each text", "en", names[k % 5]) for k in range(500)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.source_mixture(spark, str(tmp_path))
+    assert got.where("target is null or source_size != 500").count() == 0
+    assert got.agg(F.sum("taken")).first()[0] > 0.9 * 1.5 * 2500
