@@ -31,7 +31,7 @@ END_ID = 1
 PATTERN_GRAIN = 8
 FIT_STEPS = 150
 #: Bytes of encoded words that a worker process remembers before it starts afresh.
-CACHE_BYTES = 128 << 20
+CACHE_BYTES = 48 << 20
 #: Marks after a word's last letter; the tokenizer encodes them apart from the letters.
 END_MARKS = b".,;:!?#%*&$"
 #: Letters whose normal form is their lower case. Words of these alone go straight to the
