@@ -27,15 +27,10 @@ left by all earlier chunks of its key:
 
 * stored account and previous transaction come from a per-chunk aggregate
   (``min_by`` / ``max_by``) and a window over the small chunk summary table;
-* the anchored window comes from a per-chunk *transfer summary*. The start of
-  the window entering a chunk always lies in ``(M - interval, M]``, where ``M``
-  is the largest transaction time seen before the chunk (a reset only happens
-  at a time at least ``interval`` past the current start, which is never below
-  the running maximum). Only transactions whose time falls in that band can
-  be where the incoming window first restarts, and each such entry point
-  leads to one determined end state. The summary lists those candidates with
-  their end states; a short per-key pass composes the chunks in order and
-  yields each chunk's exact entry window.
+* the anchored window comes from per-chunk summaries of what a chunk does to
+  any window that enters it, merged in a tree (``operators/window_tree.py``).
+
+The first kind is one narrow row per chunk, and only these meet in one task.
 
 Results are identical to scanning each key in one piece.
 """
@@ -50,6 +45,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardauth.operators.window_tree import changes, entering_windows, numbers
 from cardauth.schema import DEFAULT_ACCOUNT_ID, DEFAULT_TRANSACTION_ID
 from cardauth.session import checkpoint_root
 
@@ -133,21 +129,10 @@ def normalize_saved_state(state: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Python side: Arrow batch scans. They only use numpy/pyarrow and hold O(1)
-# state (the window scan) or one chunk (the transfer summary).
+# Python side: the window scan over Arrow batches, with O(1) state.
 # ---------------------------------------------------------------------------
 
 
-def _changes(column: pa.Array) -> np.ndarray:
-    """For each row but the first, whether its value differs from the row above."""
-    codes = column.dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False)
-    return codes[1:] != codes[:-1]
-
-
-def _numbers(column: pa.Array) -> np.ndarray:
-    return column.cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False)
-
-
 def _valid(column: pa.Array) -> np.ndarray:
     return column.is_valid().to_numpy(zero_copy_only=False)
 
@@ -194,15 +179,15 @@ def _window_scan(interval_us: int):
             if not n:
                 continue
             keys, chunks = batch.column(KEY), batch.column(_CHUNK)
-            head = np.flatnonzero(np.concatenate(([True], _changes(keys) | _changes(chunks))))
-            ws, wc = _numbers(batch.column(_C_WS))[head], _numbers(batch.column(_C_WC))[head]
+            head = np.flatnonzero(np.concatenate(([True], changes(keys) | changes(chunks))))
+            ws, wc = numbers(batch.column(_C_WS))[head], numbers(batch.column(_C_WC))[head]
             has_ws = (_valid(batch.column(_C_WS)) & _valid(batch.column(_C_WC)))[head]
             if (keys[0].as_py(), chunks[0].as_py()) == last:
                 has_ws[0] = ws_last is not None
                 ws[0], wc[0] = ws_last or 0, wc_last or 0
 
             has_txn = batch.column("has_txn").fill_null(False).to_numpy(zero_copy_only=False)
-            t = _numbers(batch.column(_T))[has_txn]
+            t = numbers(batch.column(_T))[has_txn]
             seen = np.concatenate(([0], np.cumsum(has_txn)))  # transactions before each row
             first = seen[np.append(head, n)]
             start = np.full(len(t) + 1, -1)
@@ -230,191 +215,6 @@ def _window_scan(interval_us: int):
     return run
 
 
-def _next_reset(t: np.ndarray, interval_us: int) -> np.ndarray:
-    """For each position j, the first later position whose time is >= t[j] + interval.
-
-    Returns len(t) where there is none. Binary lifting over a sparse table of
-    range maxima: O(m log m) vectorized work.
-    """
-    m = len(t)
-    if m == 0:
-        return np.zeros(0, dtype=np.int64)
-    neg = np.iinfo(np.int64).min
-    tables = [t.astype(np.int64)]
-    step = 1
-    while step < m:
-        prev = tables[-1]
-        shifted = np.full(m, neg, dtype=np.int64)
-        shifted[: m - step] = prev[step:]
-        tables.append(np.maximum(prev, shifted))
-        step *= 2
-    thr = t + interval_us
-    pos = np.arange(m, dtype=np.int64)  # max(t[j+1 .. pos]) < thr holds
-    for k in range(len(tables) - 1, -1, -1):
-        probe = pos + 1
-        ok = probe < m
-        vals = np.full(m, neg, dtype=np.int64)
-        vals[ok] = tables[k][probe[ok]]
-        move = ok & (vals < thr)
-        pos = np.where(move, pos + (1 << k), pos)
-    nxt = pos + 1
-    nxt[nxt > m] = m
-    return nxt
-
-
-def _chain_roots(nxt: np.ndarray) -> np.ndarray:
-    """Last position on each reset chain before it leaves the chunk."""
-    m = len(nxt)
-    root = np.where(nxt < m, nxt, np.arange(m))
-    while True:
-        nr = root[root]
-        if np.array_equal(nr, root):
-            return root
-        root = nr
-
-
-def _summarize_chunk(times: list[int], m_low, m_high, interval_us: int) -> dict:
-    t = np.asarray(times, dtype=np.int64)
-    m = len(t)
-    out = {
-        "n_txn": m,
-        "null_entry_t": None,
-        "null_entry_c": None,
-        "cand_t": [],
-        "cand_root_t": [],
-        "cand_root_c": [],
-    }
-    if m == 0:
-        return out
-    nxt = _next_reset(t, interval_us)
-    root = _chain_roots(nxt)
-    out["null_entry_t"] = int(t[root[0]])
-    out["null_entry_c"] = int(m - root[0])
-    if m_low is None:
-        return out
-    # Records: strictly above every earlier time of the chunk.
-    prev_max = np.maximum.accumulate(np.concatenate(([np.iinfo(np.int64).min], t[:-1])))
-    is_record = t > prev_max
-    cand = np.nonzero(is_record & (t > m_low))[0]
-    stop = np.nonzero(t[cand] >= m_high + interval_us)[0]
-    if len(stop):
-        cand = cand[: stop[0] + 1]
-    r = root[cand]
-    out["cand_t"] = t[cand].tolist()
-    out["cand_root_t"] = t[r].tolist()
-    out["cand_root_c"] = (m - r).tolist()
-    return out
-
-
-def _chunk_summaries(interval_us: int):
-    """mapInArrow body: one transfer summary per (key, chunk) of sorted rows."""
-
-    def emit(key, chunk, times, m_low, m_high):
-        s = _summarize_chunk(times, m_low, m_high, interval_us)
-        return {KEY: key, _CHUNK: chunk, **s}
-
-    def run(batches):
-        cur = None
-        times: list[int] = []
-        band = (None, None)
-        rows = []
-        for batch in batches:
-            keys = batch.column(KEY).to_pylist()
-            chunks = batch.column(_CHUNK).to_pylist()
-            has_txn = batch.column("has_txn").to_pylist()
-            ts = batch.column(_T).to_pylist()
-            lows = batch.column("_m_low").to_pylist()
-            highs = batch.column("_m_high").to_pylist()
-            for i in range(len(keys)):
-                g = (keys[i], chunks[i])
-                if g != cur:
-                    if cur is not None:
-                        rows.append(emit(cur[0], cur[1], times, *band))
-                    cur, times, band = g, [], (lows[i], highs[i])
-                if has_txn[i]:
-                    times.append(ts[i])
-            if len(rows) >= 1024:
-                yield pa.RecordBatch.from_pylist(rows, schema=_SUMMARY_ARROW)
-                rows = []
-        if cur is not None:
-            rows.append(emit(cur[0], cur[1], times, *band))
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, schema=_SUMMARY_ARROW)
-
-    return run
-
-
-_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField(KEY, T.StringType()),
-        T.StructField(_CHUNK, T.LongType()),
-        T.StructField("n_txn", T.LongType()),
-        T.StructField("null_entry_t", T.LongType()),
-        T.StructField("null_entry_c", T.LongType()),
-        T.StructField("cand_t", T.ArrayType(T.LongType())),
-        T.StructField("cand_root_t", T.ArrayType(T.LongType())),
-        T.StructField("cand_root_c", T.ArrayType(T.LongType())),
-    ]
-)
-_SUMMARY_ARROW = pa.schema(
-    [
-        (KEY, pa.string()),
-        (_CHUNK, pa.int64()),
-        ("n_txn", pa.int64()),
-        ("null_entry_t", pa.int64()),
-        ("null_entry_c", pa.int64()),
-        ("cand_t", pa.list_(pa.int64())),
-        ("cand_root_t", pa.list_(pa.int64())),
-        ("cand_root_c", pa.list_(pa.int64())),
-    ]
-)
-
-
-def _compose_chunks(interval_us: int):
-    """applyInPandas body: walk one hot key's chunk summaries in order."""
-    import pandas as pd
-
-    def run(pdf):
-        pdf = pdf.sort_values(_CHUNK, kind="stable")
-        first = pdf.iloc[0]
-        ws = first["_s_ws"]
-        wc = first["_s_wc"]
-        ws = None if pd.isna(ws) else int(ws)
-        wc = None if pd.isna(wc) else int(wc)
-        if ws is None or wc is None:
-            ws = wc = None
-        out_chunk, out_ws, out_wc = [], [], []
-        for row in pdf.to_dict("records"):
-            out_chunk.append(int(row[_CHUNK]))
-            out_ws.append(ws)
-            out_wc.append(wc)
-            n_txn = int(row["n_txn"])
-            if n_txn == 0:
-                continue
-            if ws is None:
-                ws, wc = int(row["null_entry_t"]), int(row["null_entry_c"])
-                continue
-            fired = False
-            cand_t = row["cand_t"] if row["cand_t"] is not None else []
-            for j, ct in enumerate(cand_t):
-                if ct >= ws + interval_us:
-                    ws, wc = int(row["cand_root_t"][j]), int(row["cand_root_c"][j])
-                    fired = True
-                    break
-            if not fired:
-                wc = wc + n_txn
-        return pd.DataFrame(
-            {
-                KEY: [first[KEY]] * len(out_chunk),
-                _CHUNK: out_chunk,
-                _C_WS: pd.array(out_ws, dtype="Int64"),
-                _C_WC: pd.array(out_wc, dtype="Int64"),
-            }
-        )
-
-    return run
-
-
 # ---------------------------------------------------------------------------
 # Spark side
 # ---------------------------------------------------------------------------
@@ -493,7 +293,8 @@ def _hot_carries(
             .withColumn("_s_ws", F.lit(None).cast("long"))
             .withColumn("_s_wc", F.lit(None).cast("long"))
         )
-    before = Window.partitionBy(KEY).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(KEY).orderBy(_CHUNK)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     run_max = F.max("_max_t").over(before)
     s_ws = F.when(F.col("_s_wc").isNotNull(), F.col("_s_ws"))
     summary = summary.select(
@@ -505,9 +306,10 @@ def _hot_carries(
         F.coalesce(F.last("_last_txn", ignorenulls=True).over(before), F.col("_s_txn")).alias(
             _C_TXN
         ),
-        # Bounds on the largest transaction time before the chunk.
-        F.greatest(run_max, s_ws).alias("_m_low"),
-        F.greatest(run_max, s_ws + F.lit(interval_us - 1)).alias("_m_high"),
+        (F.row_number().over(in_order) - 1).cast("long").alias("node"),
+        # The latest time before the chunk that is known, and where the last window may end.
+        F.greatest(run_max, s_ws).alias("latest"),
+        (F.greatest(run_max, s_ws + F.lit(interval_us - 1)) + F.lit(interval_us)).alias("latest_end"),
         "_s_ws",
         "_s_wc",
     )
@@ -519,32 +321,21 @@ def _hot_carries(
         )
         return ev.drop("_hot"), carries
 
-    # Transfer summaries need the band of each chunk next to its rows.
-    band = summary.select(KEY, _CHUNK, "_m_low", "_m_high")
+    summary = summary.checkpoint()
+    most_chunks = summary.agg(F.max("node")).first()[0] + 1
     rows = (
         hot_ev.select(KEY, _CHUNK, *order, "has_txn", _T)
         .repartition(KEY, _CHUNK)
-        .join(band, [KEY, _CHUNK], "left")
+        .join(summary.select(KEY, _CHUNK, "node", "latest", "latest_end"), [KEY, _CHUNK], "left")
     )
     rows = _drop_copies(rows, order).sortWithinPartitions(KEY, _CHUNK, *order)
-    summaries = rows.mapInArrow(_chunk_summaries(interval_us), _SUMMARY_SCHEMA)
-    start = summary.select(KEY, _CHUNK, "_s_ws", "_s_wc")
-    windows = (
-        summaries.join(start, [KEY, _CHUNK], "left")
-        .groupBy(KEY)
-        .applyInPandas(
-            _compose_chunks(interval_us),
-            T.StructType(
-                [
-                    T.StructField(KEY, T.StringType()),
-                    T.StructField(_CHUNK, T.LongType()),
-                    T.StructField(_C_WS, T.LongType()),
-                    T.StructField(_C_WC, T.LongType()),
-                ]
-            ),
-        )
+    start = summary.where("node = 0").select(KEY, F.col("_s_ws").alias("start"), F.col("_s_wc").alias("count"))
+    windows = entering_windows(rows, start, most_chunks, interval_us).select(
+        KEY, "node", F.col("start").alias(_C_WS), F.col("count").alias(_C_WC)
+    )
+    carries = (
+        summary.select(KEY, _CHUNK, "node", _C_ACCT, _C_TXN).join(windows, [KEY, "node"], "left").drop("node")
     )
-    carries = summary.select(KEY, _CHUNK, _C_ACCT, _C_TXN).join(windows, [KEY, _CHUNK], "left")
     return ev.drop("_hot"), carries
 
 
