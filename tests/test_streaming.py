@@ -25,8 +25,9 @@ from cardauth.sources import named_files
 from cardauth.sources.inputs import read_auth_inputs, table
 from cardauth.sources.lines import read_auth_lines, read_log_files, stream_log_files
 from cardauth.streaming import jobs as S
-from cardauth.streaming.batches import StateTable, start_batch_authorizer
+from cardauth.streaming.batches import start_batch_authorizer
 from cardauth.streaming.io import run_to_end, stream_table
+from cardauth.streaming.updated import UpdatedTable
 
 N_FILES = 4
 VERDICT = list(S.MESSAGE_VERDICT_COLUMNS)
@@ -139,26 +140,39 @@ def test_stream_state_view_equals_saved_state(spark, message_log, tmp_path):
     raw, folder, schema = message_log
     out = str(tmp_path / "out")
     run_with_restart(spark, folder, schema, S.start_state_view, out, tmp_path / "in")
-    got = S.account_state_view(spark, out)
+    got = S.account_states(spark, out).read()
     want = state_jobs.state_after(authorize.input_context(raw))
     cols = ["account_id", "account", "last_transaction", "window_start", "window_count"]
     assert _rows(got, cols) == _rows(want, cols)
 
 
+def test_updated_table_stays_small_and_readable_while_it_is_merged(spark, tmp_path):
+    """Ten batches, merged every other one; the stream restarts after the sixth and repeats it."""
+    schema = spark.createDataFrame([], "name string, value int").schema
+    root = tmp_path / "table"
+    counts, expected, slow = [], {}, None
+    for number in [*range(6), *range(5, 10)]:
+        if len(counts) in (0, 6):
+            written = UpdatedTable(spark, str(root), schema, ["name"], merge_every=2)
+        rows = [("every", number), (f"k{number % 4}", number)]
+        expected.update(rows)
+        written.put(spark.createDataFrame(rows, schema), number)
+        assert dict(map(tuple, UpdatedTable(spark, str(root), schema, ["name"]).read().collect())) == expected
+        if slow:  # planned before the last batch came
+            assert dict(map(tuple, slow[0].collect())) == slow[1]
+        slow = written.read(), dict(expected)
+        counts.append(len([*root.glob("*/*")]))
+    assert max(counts[:6]) <= 6 and counts[-1] <= counts[5] + 6
+    assert not UpdatedTable(spark, str(tmp_path / "none"), schema, ["name"]).read().collect()
+
+
 def test_hourly_counts_follow_the_verdict_stream(spark, message_log, batch_verdicts, tmp_path):
     raw, folder, schema = message_log
     out = str(tmp_path / "out")
     run_with_restart(spark, folder, schema, S.start_message_authorizer, out, tmp_path / "in")
     verdicts = stream_table(spark, f"{out}/verdicts", S.MESSAGE_VERDICT_SCHEMA)
     run_to_end(S.start_hourly_counts(verdicts, out))
-    got = S.latest_per_key(
-        S.read_changelog(
-            spark,
-            f"{out}/hourly_counts",
-            spark.createDataFrame([], "ingest_hour timestamp, code string, events long").schema,
-        ),
-        ["ingest_hour", "code"],
-    )
+    got = S.hourly_counts(spark, out).read()
     judged = authorize.verdict_rows(authorize.judge(raw)).join(
         raw.select("log_partition", "log_offset", "ingested_at").dropDuplicates(
             ["log_partition", "log_offset"]
@@ -235,7 +249,7 @@ def test_hours_are_utc_in_any_session_time_zone(spark, tmp_path):
         _write_in_order([rows], tmp_path / "log")
         source = stream_table(spark, str(tmp_path / "log"), rows.schema)
         run_to_end(S.start_hourly_counts(source, str(tmp_path / "out")))
-        got = spark.read.parquet(str(tmp_path / "out/hourly_counts"))
+        got = S.hourly_counts(spark, str(tmp_path / "out")).read()
         assert got.selectExpr("unix_seconds(ingest_hour) % 3600").first()[0] == 0
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
@@ -277,7 +291,7 @@ def test_busy_account_is_divided_and_survives_restarts(spark, tmp_path):
     batches = spark.read.parquet(f"{out}/batches").orderBy("batch_id").collect()
     assert batches[-1].busiest_account == 195 and all(b.seconds > 0 for b in batches)
     want = state_jobs.state_after(authorize.input_context(log, order=authorize.PARTITION_ORDER), order=authorize.PARTITION_ORDER)
-    got = StateTable(spark, f"{out}/state", merge_every=3).after(3)
+    got = S.account_states(spark, out).read(3)
     assert _rows(got, want.columns) == _rows(want, want.columns)
 
 
