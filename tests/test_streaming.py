@@ -21,12 +21,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cardauth.plans import authorize, json_log, state_jobs
+from cardauth.plans.card_sessions import joined_sessions, session_parts
 from cardauth.sources import named_files
 from cardauth.sources.inputs import read_auth_inputs, table
 from cardauth.sources.lines import read_auth_lines, read_log_files, stream_log_files
 from cardauth.streaming import jobs as S
 from cardauth.streaming.batches import start_batch_authorizer
 from cardauth.streaming.io import run_to_end, stream_table
+from cardauth.streaming.sessions import current_sessions, session_table, start_card_sessions
 from cardauth.streaming.updated import UpdatedTable
 
 N_FILES = 4
@@ -191,6 +193,30 @@ def test_hourly_counts_follow_the_verdict_stream(spark, message_log, batch_verdi
     assert _rows(got, cols) == _rows(want, cols)
 
 
+def test_card_sessions_equal_those_of_the_whole_log(spark, message_log, tmp_path):
+    raw, folder, schema = message_log
+    out = str(tmp_path / "out")
+    run_with_restart(spark, folder, schema, start_card_sessions, out, tmp_path / "in", merge_every=2)
+    want = joined_sessions(session_parts(authorize.judge(raw)))
+    assert _rows(current_sessions(spark, out), want.columns) == _rows(want, want.columns)
+
+
+def test_late_transactions_join_sessions(spark, tmp_path):
+    """Made-up charges at minutes 0, 50 and 100; then one at 25, then one at 75, which joins all."""
+    log = _charges(spark, [(1, k) for k in range(5)])
+    minute = F.element_at(F.array(*map(F.lit, (0, 50, 100, 25, 75))), (F.col("log_offset") + 1).cast("int"))
+    at = F.timestamp_seconds(minute * 60)
+    log = log.withColumn("transaction", F.col("transaction").withField("time", at))
+    _write_in_order([log.where("log_offset < 3"), log.where("log_offset = 3"), log.where("log_offset > 2")], tmp_path / "log")
+    source = stream_table(spark, str(tmp_path / "log"), log.schema, max_files_per_trigger=1)
+    run_to_end(start_card_sessions(source, str(tmp_path / "out")))
+    sizes = [
+        sorted(r.transactions for r in session_table(spark, str(tmp_path / "out")).read(n).collect() if r.transactions)
+        for n in range(3)
+    ]
+    assert sizes == [[1, 1, 1], [1, 3], [5]]
+
+
 @pytest.fixture(scope="module")
 def line_log(spark, tmp_path_factory):
     """The sf0.01 JSON line log with each log file as one file of the stream."""
