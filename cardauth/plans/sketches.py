@@ -1,69 +1,25 @@
-"""Heavy-hitter summary of merchants in one pass over the transactions.
-
-Each task keeps a Misra-Gries summary of at most ``k`` counters over its
-rows. A counter under-counts its merchant by at most rows / (k + 1); summing
-the task summaries per merchant under-counts by at most N / (k + 1) over the
-whole input, so with ``k = 2000`` every estimate is within 0.05% of N. Only
-the task summaries (k rows each) are shuffled.
-"""
+"""Merchants with the most transactions, estimated in one pass."""
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cardauth.plans.messages import valid_defaulted
 from cardauth.sources.inputs import read_auth_inputs, table
 
-
-def _misra_gries(k: int):
-    def run(batches):
-        import pyarrow.compute as pc
-
-        counts: dict[str, int] = {}
-        for batch in batches:
-            vc = pc.value_counts(batch.column("merchant"))
-            for item in vc.to_pylist():
-                v = item["values"]
-                if v is None:
-                    continue
-                counts[v] = counts.get(v, 0) + item["counts"]
-            if len(counts) > k:
-                cut = sorted(counts.values(), reverse=True)[k]
-                counts = {m: c - cut for m, c in counts.items() if c > cut}
-        if counts:
-            yield pa.RecordBatch.from_pydict(
-                {"merchant": list(counts.keys()), "estimate": list(counts.values())},
-                schema=pa.schema([("merchant", pa.string()), ("estimate", pa.int64())]),
-            )
-
-    return run
+#: Merchants that a summary tracks. An estimate is off by at most 3.5 / 50,000 of all transactions.
+TRACKED = 50_000
 
 
-def heavy_merchants(
-    txns: DataFrame, top: int = 20, k: int = 2000, min_share: float = 0.005
-) -> DataFrame:
-    """Up to ``top`` merchants with the largest estimated counts above ``min_share`` of N.
+def heavy_merchants(txns: DataFrame, top: int = 20, min_share: float = 0.01) -> DataFrame:
+    """Up to ``top`` merchants with the largest estimated counts, each at least ``min_share`` of all.
 
-    Estimates never exceed the true count, so no listed merchant is below the
-    share; every merchant well above it is listed.
+    Tasks send summaries of bounded size, however many merchants there are.
     """
-    merchants = txns.select("merchant")
-    summaries = merchants.mapInArrow(
-        _misra_gries(k),
-        T.StructType(
-            [T.StructField("merchant", T.StringType()), T.StructField("estimate", T.LongType())]
-        ),
-    )
-    total = merchants.select(F.count(F.lit(1))).scalar()
-    estimates = summaries.groupBy("merchant").agg(F.sum("estimate").alias("transactions"))
-    return (
-        estimates.where(F.col("transactions") >= total * F.lit(min_share))
-        .orderBy(F.col("transactions").desc(), F.col("merchant").asc())
-        .limit(top)
-    )
+    summary = txns.agg(F.expr(f"approx_top_k(merchant, {top}, {TRACKED})").alias("found"), F.count("merchant").alias("n"))
+    rows = summary.select("n", F.inline("found").alias("merchant", "transactions"))
+    return rows.where(F.col("transactions") >= F.col("n") * min_share).drop("n")
 
 
 def approx_top_merchants(spark: SparkSession, sf_dir: str) -> DataFrame:
