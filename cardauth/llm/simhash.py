@@ -2,11 +2,12 @@
 
 To find fingerprints that differ in few bits, each one is mapped to the bit
 counts of its 32 two-bit segments. The Manhattan distance of two such vectors is
-never more than the number of differing bits, so vectors of linked fingerprints
-agree in all but ``max_bits`` segments at most. The segments are dealt into
-``max_bits + 2`` blocks; two linked fingerprints then agree in two whole blocks.
-Every pair of blocks is a grid over the fingerprints, linked ones share a cell
-of at least one grid, and the bits are compared inside the cells.
+never more than the number of differing bits, so it rules out pairs before their
+bits are compared. Linked fingerprints differ in ``max_bits`` segments at most. The
+segments are dealt into ``max_bits + 2`` blocks; two linked fingerprints then agree
+in two whole blocks. Every pair of blocks is a grid over the fingerprints, and linked
+ones share a cell of at least one grid. A cell holds equal segments, not just equal
+counts, which far fewer unrelated fingerprints have in common.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ HASH_SEED = 42
 CELL_ROWS = 200_000
 #: Cells up to this size are compared many at a time, larger ones row by row.
 SMALL_CELL = 48
-_EVEN_BITS = 0x5555555555555555
+#: The lower bit of each segment.
+_LOW_BITS = 0x5555555555555555
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -77,18 +79,33 @@ def signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+def segment_counts(prints: np.ndarray) -> np.ndarray:
+    """The bit counts of the segments, each as so many ones in its two bits.
+
+    Written like this, the Manhattan distance of two vectors of counts is the
+    number of differing bits.
+    """
+    low, high = prints & np.uint64(_LOW_BITS), (prints >> np.uint64(1)) & np.uint64(_LOW_BITS)
+    return (low | high) | ((low & high) << np.uint64(1))
+
+
+def near(prints: np.ndarray, counts: np.ndarray, a, b, max_bits: int) -> np.ndarray:
+    """Which pairs of positions (a, b) are linked: by Manhattan distance first, then exactly."""
+    found = np.bitwise_count(counts[a] ^ counts[b]) <= max_bits
+    maybe = np.flatnonzero(found)
+    left, right = (np.broadcast_to(side, found.shape)[maybe] for side in (a, b))
+    found[maybe] = np.bitwise_count(prints[left] ^ prints[right]) <= max_bits
+    return found
+
+
 def cells(prints: DataFrame, max_bits: int) -> DataFrame:
     """Each row once for each grid, with its cell there."""
     word = F.col("fingerprint")
-    one = word.bitwiseAND(F.lit(_EVEN_BITS))
-    other = F.shiftrightunsigned(word, 1).bitwiseAND(F.lit(_EVEN_BITS))
-    # two bits for each segment hold its count: 0, 1 or 2
-    counts = F.shiftleft(one.bitwiseAND(other), 1).bitwiseOR(one.bitwiseXOR(other))
     blocks = [0] * (max_bits + 2)
     for segment in range(32):
         blocks[segment % len(blocks)] |= 3 << 2 * segment
     grids = [
-        F.struct(F.lit(k).alias("grid"), counts.bitwiseAND(F.lit(signed(a | b))).alias("cell"))
+        F.struct(F.lit(k).alias("grid"), word.bitwiseAND(F.lit(signed(a | b))).alias("cell"))
         for k, (a, b) in enumerate(combinations(blocks, 2))
     ]
     return prints.select("*", F.inline(F.array(*grids)))
@@ -149,6 +166,7 @@ def links_in_cells(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Links among rows with equal keys; ``key`` is sorted."""
     prints = prints.view(np.uint64)
+    counts = segment_counts(prints)
     begin = np.flatnonzero(np.diff(key, prepend=~key[:1]))
     sizes = np.diff(begin, append=len(key))
     ends = np.repeat(begin + sizes, sizes)
@@ -158,8 +176,8 @@ def links_in_cells(
         left = np.flatnonzero(small & (np.arange(len(key)) + step < ends))
         if not len(left):
             break
-        near = np.bitwise_count(prints[left] ^ prints[left + step]) <= max_bits
-        found.append((left[near], left[near] + step))
+        left = left[near(prints, counts, left, left + step, max_bits)]
+        found.append((left, left + step))
     for first, size in zip(begin.tolist(), sizes.tolist(), strict=True):
         if size <= SMALL_CELL:
             continue
@@ -171,12 +189,12 @@ def links_in_cells(
                 reached.append(int(open_rows[0]))
                 open_rows = open_rows[1:]
             row = reached.pop()
-            near = np.bitwise_count(prints[open_rows] ^ prints[row]) <= max_bits
-            if near.any():
-                others = open_rows[near]
+            reaches = near(prints, counts, open_rows, row, max_bits)
+            if reaches.any():
+                others = open_rows[reaches]
                 found.append((np.full(len(others), row), others))
                 reached += others.tolist()
-                open_rows = open_rows[~near]
+                open_rows = open_rows[~reaches]
     a, b = (np.concatenate([pair[k] for pair in found] or [begin[:0]]) for k in (0, 1))
     return node[a], node[b]
 
