@@ -3,7 +3,8 @@
 The order of the rules is worked out on a sample: each rule's time and the
 share of documents it rejects are measured, and the rules that reject most per
 second run first. A document stops at the first rule that rejects it. The
-order changes the cost only, never the verdict.
+order changes the cost only, never the verdict. Only the least number of words is
+checked before all rules, as it costs nothing and they need a word.
 """
 
 from __future__ import annotations
@@ -73,9 +74,12 @@ class Document:
         return int((np.cumsum(covered) > 0).sum())
 
     @property
-    def base_failed(self) -> bool:
-        few = len(self.words) < MIN_WORDS
-        return few or 100 * self.repeated_words > MAX_REPEATED_PERCENT * len(self.words)
+    def too_short(self) -> bool:
+        return len(self.words) < MIN_WORDS
+
+
+def many_repeated_words(doc: Document) -> bool:
+    return 100 * doc.repeated_words > MAX_REPEATED_PERCENT * len(doc.words)
 
 
 def odd_word_length(doc: Document) -> bool:
@@ -110,6 +114,7 @@ def one_word_dominates(doc: Document) -> bool:
 
 Rule = Callable[[Document], bool]
 RULES: tuple[Rule, ...] = (
+    many_repeated_words,
     odd_word_length,
     many_symbols,
     many_repeated_lines,
@@ -126,16 +131,22 @@ def order_rules(
     """The rules by documents rejected per second, most first, on a sample of ``docs``."""
 
     sample = docs.select(as_bytes().alias("text")).sample(0.1, seed=1).take(sample_rows)
-    texts = [doc for doc in (Document(bytes(row["text"])) for row in sample) if not doc.base_failed]
+    texts = [bytes(row["text"]) for row in sample]
 
     def rejected_per_second(rule: Rule) -> float:
+        # documents keep what a rule worked out, so each rule gets new ones
+        docs = [doc for doc in map(Document, texts) if not doc.too_short]
         began = time.perf_counter()
-        rejected = sum(map(rule, texts))
+        rejected = sum(map(rule, docs))
         return rejected / (time.perf_counter() - began + 1e-9)
 
     return tuple(sorted(rules, key=rejected_per_second, reverse=True))
 
 
+def passes(doc: Document, rules: tuple[Rule, ...]) -> bool:
+    return not doc.too_short and not any(rule(doc) for rule in rules)
+
+
 def judge(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Columns ``keep`` with word, symbol and repetition counts and the verdict.
 
@@ -148,7 +159,7 @@ def judge(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
         def work(batch):
             out = {name: batch.column(name) for name in keep}
             texts = [Document(text) for text in batch.column("_text").to_pylist()]
-            failed = [doc.base_failed for doc in texts]
+            failed = [doc.too_short or many_repeated_words(doc) for doc in texts]
             return out | {
                 "n_words": [len(doc.words) for doc in texts],
                 "word_chars": [doc.word_chars for doc in texts],
@@ -156,10 +167,7 @@ def judge(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
                 "n_dup_lines": [doc.repeated_lines for doc in texts],
                 "n_repeat_words": [doc.repeated_words for doc in texts],
                 "base_failed": failed,
-                "kept": [
-                    not bad and not any(rule(doc) for rule in rules)
-                    for doc, bad in zip(texts, failed, strict=True)
-                ],
+                "kept": [passes(doc, rules) for doc in texts],
             }
 
         return work
@@ -178,7 +186,7 @@ def keep_good(docs: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             texts = map(Document, batch.column(batch.num_columns - 1).to_pylist())
-            good = [not doc.base_failed and not any(rule(doc) for rule in rules) for doc in texts]
+            good = [passes(doc, rules) for doc in texts]
             rows = batch.filter(np.array(good, bool)) if good else batch
             yield rows.select(range(batch.num_columns - 1))
 

@@ -102,6 +102,23 @@ def test_links_in_large_and_tiled_cells(spark, monkeypatch):
     assert group == want
 
 
+def test_manhattan_distance_of_segment_counts_rules_out_no_link():
+    rng = np.random.default_rng(5)
+    prints = rng.integers(0, 2**64, 400, np.uint64)
+    prints[200:] = prints[:200]
+    for _ in range(5):  # up to five bits differ
+        prints[200:] ^= np.uint64(1) << rng.integers(0, 64, 200, np.uint64)
+    counts = simhash.segment_counts(prints)
+    plain = [[int(word) >> 2 * k & 3 for k in range(32)] for word in prints]
+    plain = np.array([[segment.bit_count() for segment in word] for word in plain])
+    a, b = (side.ravel() for side in np.indices((400, 400)))
+    distance = np.abs(plain[a] - plain[b]).sum(1)
+    assert (np.bitwise_count(counts[a] ^ counts[b]) == distance).all()
+    exact = np.bitwise_count(prints[a] ^ prints[b]) <= 4
+    assert 400 < exact.sum() and (distance[exact] <= 4).all()
+    assert (simhash.near(prints, counts, a, b, 4) == exact).all()
+
+
 def test_near_copies_without_an_id(spark):
     words = lambda name: " ".join(f"{name}{k}" for k in range(400))
     one, two = words("a"), words("b")
@@ -120,6 +137,17 @@ def test_quality_counts(spark, odd):
     assert not got.where("base_failed and kept").count()
 
 
+def test_kept_documents_pass_every_rule(spark, odd):
+    docs, rows = odd
+    good = Counter()
+    for doc_id, text in rows:
+        doc = quality.Document((text or "").encode())
+        good[doc_id] += not doc.too_short and not any([rule(doc) for rule in quality.RULES])
+    got = Counter(row["doc_id"] for row in quality.judge(docs).where("kept").collect())
+    assert 0 < len(got) and got == +good
+    assert Counter(row["doc_id"] for row in quality.keep_good(docs).collect()) == got
+
+
 def test_secrets(spark, odd):
     rows = secrets.find_secrets(odd[0]).collect()
     base = {r.doc_id: [tuple(s) for s in r.spans if s.kind in secrets.KINDS[:3]] for r in rows}
