@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right, insort
+from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,7 +54,50 @@ def busiest_intervals(judged: DataFrame, interval_s: int = DEFAULT_INTERVAL_S, m
 def peak_transaction_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each account's busiest 120 seconds, wherever they begin, and whether the frequency rule saw them."""
     raw = read_auth_inputs(spark, table(sf_dir, "auth_inputs"))
-    return busiest_intervals(written_judgement(spark, raw, "peak_transaction_rate"))
+    columns = ["has_txn", "account_id", "time", "violations"]
+    return busiest_intervals(written_judgement(spark, raw, "peak_transaction_rate", columns))
+
+
+REPEATS = pa.schema(
+    [
+        ("log_partition", pa.int32()),
+        ("log_offset", pa.int64()),
+        ("account_id", pa.string()),
+        ("matches", pa.int64()),
+        ("earlier_partition", pa.int32()),
+        ("earlier_offset", pa.int64()),
+        ("others_between", pa.int64()),
+        ("flagged", pa.bool_()),
+    ]
+)
+REPEATS_DDL = (
+    "log_partition int, log_offset long, account_id string, matches long, earlier_partition int, "
+    "earlier_offset long, others_between long, flagged boolean"
+)
+
+
+def earlier_matches(same: Sequence[str], width: int):
+    """mapInArrow body: the earlier matches of rows sorted by the columns ``same`` and by arrival."""
+    columns = ("place", "micros", "own", "log_partition", "log_offset", "account_id", "flagged")
+
+    def run(batches):
+        group, times, arrived = None, [], []
+        for batch in batches:
+            found = []
+            groups = zip(*(batch.column(c).to_pylist() for c in same), strict=True)
+            for key, row in zip(groups, zip(*(batch.column(c).to_pylist() for c in columns), strict=True), strict=True):
+                if key != group:
+                    group, times, arrived = key, [], []
+                at, now, own, partition, offset, account, flagged = row
+                matches = bisect_left(times, now + width) - bisect_right(times, now - width)
+                if own and matches:
+                    last = next(one for one in reversed(arrived) if abs(one[1] - now) < width)
+                    found.append((partition, offset, account, matches, last[3], last[4], at - last[0] - 1, flagged))
+                insort(times, now)
+                arrived.append(row)
+            yield pa.RecordBatch.from_pylist([dict(zip(REPEATS.names, one, strict=True)) for one in found], REPEATS)
+
+    return run
 
 
 def repeats_from(judged: DataFrame, interval_s: int = DEFAULT_INTERVAL_S) -> DataFrame:
@@ -70,34 +114,17 @@ def repeats_from(judged: DataFrame, interval_s: int = DEFAULT_INTERVAL_S) -> Dat
     place = Running("count", F.lit(1), "place")
     txns = running_aggregates(txns, ["account_id"], PARTITION_ORDER, chunk, [place], hot_rows=HOT_ROWS)
     same = ["account_id", "merchant", "amount", "span"]
-    spans = in_spans(txns, interval_s, interval_s).drop("time")
-    several = spans.withColumn("n", F.count("*").over(Window.partitionBy(*same))).where("n > 1").drop("n")
     width = interval_s * 1_000_000
-
-    def find(rows: pd.DataFrame) -> pd.DataFrame:
-        times: list[int] = []
-        arrived: list[tuple] = []
-        found = []
-        columns = ("place", "micros", "own", "log_partition", "log_offset", "account_id", "flagged")
-        for row in sorted(zip(*(rows[c].tolist() for c in columns), strict=True)):
-            at, now, own, partition, offset, account, flagged = row
-            matches = bisect_left(times, now + width) - bisect_right(times, now - width)
-            if own and matches:
-                last = next(one for one in reversed(arrived) if abs(one[1] - now) < width)
-                found.append((partition, offset, account, matches, last[3], last[4], at - last[0] - 1, flagged))
-            insort(times, now)
-            arrived.append(row)
-        return pd.DataFrame(found, columns=names)
-
-    schema = (
-        "log_partition int, log_offset long, account_id string, matches long, earlier_partition int, "
-        "earlier_offset long, others_between long, flagged boolean"
-    )
-    names = [part.split()[0] for part in schema.split(", ")]
-    return several.groupBy(*same).applyInPandas(find, schema)
+    in_time = Window.partitionBy(*same).orderBy("micros")
+    since, until = F.col("micros") - F.lag("micros").over(in_time), F.lead("micros").over(in_time) - F.col("micros")
+    # only charges with a match on either side leave the JVM
+    spans = in_spans(txns, interval_s, interval_s).drop("time").withColumn("nearest", F.least(since, until))
+    near = spans.where(F.col("nearest") < width).drop("nearest")
+    return near.sortWithinPartitions(*same, "place").mapInArrow(earlier_matches(same, width), REPEATS_DDL)
 
 
 def repeated_charges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every charge that repeats an earlier one within 120 seconds, also where the duplicate rule can't see it."""
     raw = read_auth_inputs(spark, table(sf_dir, "auth_inputs"))
-    return repeats_from(written_judgement(spark, raw, "repeated_charges"))
+    columns = [*PARTITION_ORDER, "has_txn", "account_id", "merchant", "amount", "time", "violations"]
+    return repeats_from(written_judgement(spark, raw, "repeated_charges", columns))

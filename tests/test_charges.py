@@ -74,3 +74,15 @@ def test_repeats_that_the_duplicate_rule_misses(spark):
     # the last one lies exactly 120 seconds after the one at 100
     assert got == [(2, "a", 1, 0, 0, 1, False), (3, "a", 2, 0, 2, 0, False), (5, "a", 1, 0, 4, 0, False)]
     assert busiest_intervals(judged).first().peak == 4
+
+
+def test_few_groups_of_charges_leave_the_jvm(spark):
+    """Made-up charges: every second one recurs after 10 minutes, too late for a match, the others never."""
+    rows = spark.range(2000).selectExpr(
+        "0 AS log_partition", "id AS log_offset", "'a' AS account_id", "true AS has_txn", "array('') AS violations",
+        "concat('m', id % 1500) AS merchant", "5 AS amount", "timestamp_seconds(1709550000 + id * 4 div 10) AS time",
+    )
+    repeats = repeats_from(rows)
+    plan = repeats._jdf.queryExecution().executedPlan().toString()
+    assert "InPandas" not in plan and "MapInArrow" in plan  # no call per group
+    assert not repeats.count()
