@@ -406,48 +406,34 @@ def threshold_grid(
     sf_dir: str,
     intervals: tuple[int, ...] = (60, 120, 300),
     sizes: tuple[int, ...] = (2, 3, 5),
+    hot_rows: int = HOT_ROWS,
+    chunk_span: int = CHUNK_SPAN,
 ) -> DataFrame:
     """Flags of the frequency and duplicate rules under a grid of settings.
 
-    One history pass per interval; the burst sizes are evaluated together on
-    that pass because they only change the rule, not the history.
+    One history pass finds the windows of all intervals; the burst sizes only change the
+    rule, not the history.
     """
-    parts = []
+    first, *more = intervals
+    judged = _judged(spark, sf_dir, interval_s=first, more_intervals_s=more, hot_rows=hot_rows, chunk_span=chunk_span)
+    judged = judged.withColumns({f"{c}_{first}": F.col(c) for c in ("window_start", "window_count")})
+    sums, rows = [], []
     for interval_s in intervals:
-        judged = _judged(spark, sf_dir, interval_s=interval_s)
-        cols = []
+        # the rules read the window of the interval in turn
+        judged = judged.withColumns({c: F.col(f"{c}_{interval_s}") for c in ("window_start", "window_count")})
         for n in sizes:
             rules = default_rules(interval_s, n)
-            cols.append(F.count(F.when(rules[4].condition, 1)).alias(f"hf_{n}"))
-            cols.append(F.count(F.when(F.size(violations(rules)) > 0, 1)).alias(f"rej_{n}"))
-        cols.append(F.count(F.when(default_rules(interval_s)[5].condition, 1)).alias("doubled"))
-        # One aggregate per interval; its burst-size rows come out of one
-        # explode, so the history pass runs once per interval.
-        rows = F.array(
-            *[
-                F.struct(
-                    F.lit(n).alias("max_txns"),
-                    F.col(f"hf_{n}").alias("high_frequency"),
-                    F.col(f"rej_{n}").alias("rejected"),
-                )
-                for n in sizes
-            ]
-        )
-        parts.append(
-            judged.agg(*cols).select(
-                F.lit(interval_s).alias("interval_s"), "doubled", F.explode(rows).alias("r")
-            ).select(
-                "interval_s",
-                F.col("r.max_txns").alias("max_txns"),
-                F.col("r.high_frequency").alias("high_frequency"),
-                "doubled",
-                F.col("r.rejected").alias("rejected"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            flags = {
+                "high_frequency": rules[4].condition,
+                "doubled": rules[5].condition,
+                "rejected": F.size(violations(rules)) > 0,
+            }
+            names = {name: f"{name}_{interval_s}_{n}" for name in flags}
+            judged = judged.withColumns({names[name]: flag for name, flag in flags.items()})
+            sums += [F.count_if(column).alias(column) for column in names.values()]
+            counts = [F.col(column).alias(name) for name, column in names.items()]
+            rows.append(F.struct(F.lit(interval_s).alias("interval_s"), F.lit(n).alias("max_txns"), *counts))
+    return judged.agg(*sums).select(F.inline(F.array(*rows)))
 
 
 def apply_rules_with_user_rule(spark: SparkSession, sf_dir: str) -> DataFrame:
