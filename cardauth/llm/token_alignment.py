@@ -1,9 +1,9 @@
 """Alignment of two tokenizers' tokens on the same texts, and how often their tokens meet.
 
-The tokenizers say where each token lies in the text: one in characters, the other
-in bytes, and both only roughly where a character is cut into several tokens. These
-spans are the coarse cuts; inside a cut character, the tokens' own bytes give the exact
-places. Where tokens of both end together, a group of aligned tokens ends.
+Words are the coarse cuts, since no token reaches over their ends. Inside a word, the tokens'
+own bytes give the exact places, also where a character is cut into several tokens: only words
+that both tokenizers give back unchanged are aligned. Where tokens of both end together, a group
+of aligned tokens ends.
 
 Documents travel in slices. A slice names each pair of linked ids once, with its count;
 Spark sums the counts over all slices and sends them back to the slices that asked.
@@ -52,28 +52,18 @@ class Tokens(NamedTuple):
     counts: np.ndarray
 
 
-def token_sizes(starts: np.ndarray, ends: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """Bytes of each token. A span that lies apart from its neighbours' tells them.
-
-    Tokens that share a character have overlapping or empty spans; for these, the
-    number of their ``own`` bytes counts.
-    """
-    apart = ends > starts
-    apart[1:] &= ends[:-1] <= starts[1:]
-    apart[:-1] &= starts[1:] >= ends[:-1]
-    apart[1:] &= ends[:-1] > starts[:-1]  # what an empty span leaves goes to the next one's
-    return np.where(apart, ends - starts, own)
-
-
 def align(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Where tokens end, and which overlap.
+    """Where tokens end together, and which overlap.
 
-    Returns the ends of A's and B's tokens in bytes, then for each link, in order, the
-    place of its A token and of its B token.
+    Both cover the same bytes. Returns for each of A's tokens whether one of B's ends with it, the
+    same for B's, then for each link, in order, the place of its A token and of its B token.
     """
     a_ends, b_ends = np.cumsum(a.sizes), np.cumsum(b.sizes)
-    ends = np.unique(np.concatenate([a_ends, b_ends]))
-    return a_ends, b_ends, np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
+    ending = np.zeros((2, a_ends[-1] + 1), bool)
+    ending[0, a_ends] = ending[1, b_ends] = True
+    ends = np.flatnonzero(ending.any(axis=0))
+    a_linked, b_linked = (np.cumsum(side[ends]) - side[ends] for side in ending)
+    return ending[1, a_ends], ending[0, b_ends], a_linked, b_linked
 
 
 def byte_letters() -> dict[str, int]:
@@ -139,39 +129,33 @@ class AlignedWords(dict):
             found = self[word]
             self.held += 300 + len(word) + (len(found[1]) + len(found[2]) if found else 0)
 
-    def encoded(self, words: list[str], sizes: np.ndarray) -> tuple[Tokens, Tokens]:
-        """Both kinds of tokens of some words; ``sizes`` are the words' bytes."""
-        a = self.a.encode_batch(words, add_special_tokens=False)
-        counts = np.array([len(one) for one in a])
-        ids = np.fromiter(chain.from_iterable(one.ids for one in a), np.int64, counts.sum())
-        spans = np.array([span for one in a for span in one.offsets], np.int64).reshape(-1, 2)
-        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
-        at = np.concatenate([[0], np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF))])
-        first = np.cumsum([0, *map(len, words)])[:-1]
-        starts, ends = at[spans + np.repeat(first, counts)[:, None]].T
-        a_tokens = Tokens(ids, token_sizes(starts, ends, self.own_sizes[0][ids]), counts)
-
-        b = [one.pieces[1:] for one in self.b.encode([BEFORE + word for word in words], return_type="proto", num_threads=1)]
-        counts = np.array([len(one) for one in b])
-        rows = np.array([(piece.id, piece.begin, piece.end) for one in b for piece in one], np.int64).reshape(-1, 3)
-        starts, ends = rows[:, 1:].T + np.repeat(np.cumsum(sizes) - sizes, counts)
-        return a_tokens, Tokens(rows[:, 0], token_sizes(starts, ends, self.own_sizes[1][rows[:, 0]]), counts)
+    def encoded(self, words: list[str]) -> tuple[Tokens, Tokens]:
+        """Both kinds of tokens of some words."""
+        a = [one.ids for one in self.a.encode_batch_fast(words, add_special_tokens=False)]
+        b = self.b.encode([BEFORE + word for word in words], return_type=int, num_threads=1)
+        sides = []
+        for found, first, own in zip((a, b), (0, 1), self.own_sizes, strict=True):
+            counts = np.fromiter(map(len, found), np.int64, len(found))
+            ids = np.fromiter(chain.from_iterable(found), np.int64, counts.sum())
+            if first:  # the piece of BEFORE
+                ids = np.delete(ids, np.cumsum(counts) - counts)
+            sides.append(Tokens(ids, own[ids], counts - first))
+        return tuple(sides)
 
     def aligned(self, words: list[str]) -> list[tuple[int, str, bytes] | None]:
         """(counts, groups, links) of each word."""
         texts = [word.encode() for word in words]
         sizes = np.array(list(map(len, texts)))
-        a, b = self.encoded(words, sizes)
+        a, b = self.encoded(words)
         edges = [np.cumsum([0, *side.counts]) for side in (a, b)]
         whole = self.unchanged(texts, sizes, (a.ids, b.ids), edges)
         if not whole.all():
             good = iter(self.aligned([words[k] for k in np.flatnonzero(whole)]) if whole.any() else [])
             return [next(good) if fits else None for fits in whole]
 
-        a_ends, b_ends, a_linked, b_linked = align(a, b)
+        a_last, b_last, a_linked, b_linked = align(a, b)
         links = (a.ids[a_linked] << 32 | b.ids[b_linked]).tobytes()
         link_edges = 8 * np.searchsorted(a_linked, edges[0])
-        a_last, b_last = np.isin(a_ends, b_ends), np.isin(b_ends, a_ends)
         # a group's A tokens come first, then its B tokens
         group = np.concatenate([2 * (np.cumsum(a_last) - a_last), 2 * (np.cumsum(b_last) - b_last) + 1])
         places = np.concatenate([2 * a.ids + a_last, 2 * (len(self.a_bytes) + b.ids) + b_last])

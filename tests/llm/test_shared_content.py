@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 from conftest import data_dir
@@ -141,6 +142,15 @@ def aligned(df) -> list[tuple]:
     return sorted(map(tuple, df.select(*names).collect()), key=str)
 
 
+def test_token_places_follow_from_their_bytes():
+    """abc|d|ef against ab|cd|ef: the places need no spans from the tokenizers."""
+    a = token_alignment.Tokens(np.array([7, 8, 9]), np.array([3, 1, 2]), np.array([3]))
+    b = token_alignment.Tokens(np.array([4, 5, 6]), np.array([2, 2, 2]), np.array([3]))
+    a_last, b_last, a_linked, b_linked = (side.tolist() for side in token_alignment.align(a, b))
+    assert (a_last, b_last) == ([False, True, True], [False, True, True])
+    assert list(zip(a_linked, b_linked, strict=True)) == [(0, 0), (0, 1), (1, 1), (2, 2)]
+
+
 def test_alignment_of_odd_texts(spark, tokenizers, monkeypatch):
     monkeypatch.setattr(token_alignment, "SLICE_TEXT", 2000)
     pick = random.Random(1)
